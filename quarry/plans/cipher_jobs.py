@@ -106,7 +106,7 @@ _AZ2 = ALPHABET + ALPHABET
 # DuckDB's upper() uses simple case mapping; these are the full mappings found in the corpora.
 _UPPER = "upper(replace(replace({0}, 'ß', 'SS'), 'ﬁ', 'FI'))"
 
-_REPORT_CTE = f"""
+KEY_SEARCH_CTES = f"""
 t AS (SELECT doc_name, unnest(regexp_extract_all(value, '{_PAT}')) AS tok FROM cipher_lines),
 ch AS (SELECT doc_name, unnest(string_split(tok, '')) AS c FROM t),
 g AS (SELECT doc_name, upper(c) AS letter, c, count(*) AS n FROM ch GROUP BY ALL),
@@ -138,24 +138,24 @@ chosen AS (SELECT d.doc_name, coalesce(c.key, -1)::INTEGER AS key FROM docs d LE
             WHERE hits >= 5 GROUP BY doc_name) c USING (doc_name))
 """
 
-CIPHER_LETTER_REPORT_SQL = f"""WITH {_REPORT_CTE}
+CIPHER_LETTER_REPORT_SQL = f"""WITH {KEY_SEARCH_CTES}
 SELECT doc_name, letter, occ / sum(occ) OVER (PARTITION BY doc_name) AS percentage, occ::BIGINT AS occurrences,
        reps AS representations FROM rep
 """
 
-CIPHER_LETTER_RANKS_SQL = f"WITH {_REPORT_CTE} SELECT doc_name, letter, occurrences, rank FROM rk"
+CIPHER_LETTER_RANKS_SQL = f"WITH {KEY_SEARCH_CTES} SELECT doc_name, letter, occurrences, rank FROM rk"
 
-CIPHER_RANK_ALIGNMENT_SQL = f"WITH {_REPORT_CTE} SELECT doc_name, rank, observed, expected, occurrences, distance FROM al"
+CIPHER_RANK_ALIGNMENT_SQL = f"WITH {KEY_SEARCH_CTES} SELECT doc_name, rank, observed, expected, occurrences, distance FROM al"
 
-CIPHER_SHIFT_ESTIMATE_SQL = f"""WITH {_REPORT_CTE}
+CIPHER_SHIFT_ESTIMATE_SQL = f"""WITH {KEY_SEARCH_CTES}
 SELECT doc_name, letter AS top, (((ascii(letter) - 69) % 26 + 26) % 26)::INTEGER AS shift FROM rk WHERE rank = 1
 """
 
-CIPHER_CANDIDATE_KEYS_SQL = f"WITH {_REPORT_CTE} SELECT doc_name, priority, key FROM cand"
+CIPHER_CANDIDATE_KEYS_SQL = f"WITH {KEY_SEARCH_CTES} SELECT doc_name, priority, key FROM cand"
 
-CIPHER_KEY_HITS_SQL = f"WITH {_REPORT_CTE} SELECT doc_name, key, hits FROM hits"
+CIPHER_KEY_HITS_SQL = f"WITH {KEY_SEARCH_CTES} SELECT doc_name, key, hits FROM hits"
 
-CRACK_CIPHER_CORPUS_SQL = f"""WITH {_REPORT_CTE}
+CRACK_CIPHER_CORPUS_SQL = f"""WITH {KEY_SEARCH_CTES}
 SELECT l.doc_name, l.line_no, c.key,
        CASE WHEN c.key >= 0 THEN translate({_UPPER.format('l.value')}, '{ALPHABET}',
             substr('{_AZ2}', ((26 - c.key) % 26) + 1, 26)) END AS value

@@ -28,7 +28,7 @@ def read_lines(spark: SparkSession, path: str, *, whole_path_column: str | None
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV; the header names the columns and every column is a string."""
-    return spark.read.option("header", True).csv(path)
+    return spark.read.option("header", True).option("escape", '"').csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -53,6 +53,19 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) ->
     )
 
 
+def read_libsvm_dense(spark: SparkSession, path: str, num_features: int) -> DataFrame:
+    """LIBSVM examples as ``(label double, features array<double>)`` with all ``num_features`` slots filled."""
+    from pyspark.ml.functions import vector_to_array
+
+    df = read_libsvm(spark, path, num_features)
+    return df.select("label", vector_to_array("features").alias("features"))
+
+
+def write_libsvm(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``(label, features vector)`` rows as LIBSVM text, indices from 1."""
+    df.select("label", "features").write.mode(mode).format("libsvm").save(path)
+
+
 def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
     """Sparse labelled examples as ``(label double, features vector)``.
 
@@ -70,8 +83,19 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 
 def write_csv(df: DataFrame, path: str, *, header: bool = False, mode: str = "error") -> None:
-    """A folder of CSV part files; fails if the folder exists unless ``mode`` allows it."""
-    df.write.mode(mode).option("header", header).option("escape", '"').csv(path)
+    """A folder of CSV part files; fails if the folder exists unless ``mode`` allows it.
+
+    Nulls become empty fields, empty strings become ``""``, fields with commas
+    or quotes are quoted with doubled quotes, and surrounding spaces are kept.
+    """
+    (
+        df.write.mode(mode)
+        .option("header", header)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_lines(
