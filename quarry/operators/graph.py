@@ -103,7 +103,7 @@ def damped_rank_rounds(
             verts.select("id", init.cast("double").alias("rank")).write.mode("overwrite").parquet(_round_path(state_dir, 0))
             done = 0
         for t in range(done + 1, rounds + 1):
-            prev = spark.read.parquet(_round_path(state_dir, t - 1))
+            prev = spark.read.schema("id string, rank double").parquet(_round_path(state_dir, t - 1))
             sums = (
                 weights.join(prev, weights.src == prev.id)
                 .groupBy("dst")

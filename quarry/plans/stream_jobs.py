@@ -43,17 +43,22 @@ def _tweet_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return jobs.read_parquet_stream(spark, table_path(data_dir, "tweet_feed"), TWEET_SCHEMA, max_files_per_trigger)
 
 
-def _tag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = messages(_tweet_stream(spark, data_dir))
+def _tag_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    msgs = messages(_tweet_stream(spark, data_dir, max_files_per_trigger))
     return msgs.select("received_at", F.explode(text.hashtags(F.col("text"))).alias("tag"))
 
 
 def sliding_hashtag_counts(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, trigger: dict | None = None, timeout: float = 900.0
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    trigger: dict | None = None,
+    timeout: float = 900.0,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hashtag counts in 20-second windows sliding by 10 seconds, computed as a stream."""
     state = state_dir or scratch_path(spark, "sliding-hashtags")
-    counts = jobs.windowed_counts(_tag_stream(spark, data_dir), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
+    counts = jobs.windowed_counts(_tag_stream(spark, data_dir, max_files_per_trigger), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
     q = jobs.start_change_log(counts, f"{state}/counts", f"{state}/checkpoints/counts", trigger)
     jobs.run_stream(q, timeout)
     return jobs.current_counts(
@@ -68,12 +73,13 @@ def trending_hashtags(
     trigger: dict | None = None,
     timeout: float = 900.0,
     table: str = "trending_hashtags",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Top ten hashtags of every sliding window; the newest finished window is also published as a view."""
     state = state_dir or scratch_path(spark, "trending-hashtags")
-    counts = jobs.windowed_counts(_tag_stream(spark, data_dir), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
+    counts = jobs.windowed_counts(_tag_stream(spark, data_dir, max_files_per_trigger), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
     log = jobs.start_change_log(counts, f"{state}/counts", f"{state}/checkpoints/counts", trigger)
-    closed = jobs.windowed_counts(_tag_stream(spark, data_dir), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
+    closed = jobs.windowed_counts(_tag_stream(spark, data_dir, max_files_per_trigger), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
     pub = jobs.start_publisher(closed, "tag", table, f"{state}/published", f"{state}/checkpoints/published", 10, trigger)
     jobs.run_stream([log, pub], timeout)
     current = jobs.current_counts(
@@ -83,11 +89,16 @@ def trending_hashtags(
 
 
 def stream_word_count(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, trigger: dict | None = None, timeout: float = 900.0
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    trigger: dict | None = None,
+    timeout: float = 900.0,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Word counts (single-space pieces, case kept) per 10-second window of arrival time."""
     state = state_dir or scratch_path(spark, "stream-word-count")
-    msgs = messages(_tweet_stream(spark, data_dir))
+    msgs = messages(_tweet_stream(spark, data_dir, max_files_per_trigger))
     words = msgs.select("received_at", F.explode(space_pieces("text")).alias("word"))
     counts = jobs.windowed_counts(words, "received_at", "word", "10 seconds", None, LATE_DELAY)
     q = jobs.start_change_log(counts, f"{state}/counts", f"{state}/checkpoints/counts", trigger)
@@ -101,13 +112,7 @@ def read_scored_batches(spark: SparkSession, out_path: str) -> DataFrame:
     """All scored batch folders written by the scoring stream, as one typed table."""
     if not jobs._is_dir(spark, out_path):
         return spark.createDataFrame([], SCORED_SCHEMA)
-    df = (
-        spark.read.schema(SCORED_SCHEMA + ", batch_id int")
-        .option("header", True)
-        .option("escape", '"')
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(out_path)
-    )
+    df = spark.read.schema(SCORED_SCHEMA + ", batch_id int").options(**jobs.CSV_BATCH_OPTIONS).csv(out_path)
     return df.drop("batch_id")
 
 
@@ -118,6 +123,7 @@ def spend_feed_scoring(
     trigger: dict | None = None,
     timeout: float = 900.0,
     strict: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Parse and score arriving spend records with the saved spend model, one CSV folder per batch."""
     state = state_dir or scratch_path(spark, "spend-scoring")
@@ -125,7 +131,7 @@ def spend_feed_scoring(
     if not jobs._is_dir(spark, model_dir):
         train_spend_model(spark, data_dir, model_dir)
     model = ml.load_model(model_dir)
-    feed = jobs.read_parquet_stream(spark, table_path(data_dir, "spend_feed"), SPEND_FEED_SCHEMA)
+    feed = jobs.read_parquet_stream(spark, table_path(data_dir, "spend_feed"), SPEND_FEED_SCHEMA, max_files_per_trigger)
     scored = score_spend_records(parse_spend_lines(feed), model)
     q = jobs.start_batch_files(scored, f"{state}/batches", f"{state}/checkpoints/batches", trigger, strict=strict)
     jobs.run_stream(q, timeout)

@@ -122,6 +122,16 @@ def start_publisher(
     return writer.trigger(**_trigger_kwargs(trigger)).start()
 
 
+# CSV settings for batch folders: microsecond timestamps with offset, and nulls written as \N so
+# that they stay apart from empty strings (written as "").
+CSV_BATCH_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def start_batch_files(
     records: DataFrame,
     out_path: str,
@@ -143,9 +153,7 @@ def start_batch_files(
             raise ValueError(f"batch {batch_id} holds records that do not parse")
         writer = batch.write.mode("overwrite")
         if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"').option(
-                "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-            )
+            writer = writer.options(**CSV_BATCH_OPTIONS)
         writer.format(fmt).save(os.path.join(out_path, f"batch_id={batch_id}"))
 
     writer = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
