@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.cipher import ENGLISH_PROFILE, decode, encode
+from quarry.functions.cipher import ENGLISH_PROFILE, all_shifts, decode, encode
 from quarry.functions.text import TOKEN_PATTERN
 from quarry.operators.text import char_stats, token_counts
 
@@ -103,8 +103,11 @@ def key_hits(
     26 keys, zero hits included.
     """
     words = token_counts(lines, col, by, pattern).select(*_cols(by), F.upper("token").alias("word")).distinct()
-    trials = words.select(*_cols(by), "word", F.explode(_all_keys()).alias("key"))
-    trials = trials.withColumn("plain", F.lower(decode(F.col("word"), F.col("key"))))
+    # Shifting forward by i is decoding with key (26 - i) mod 26.
+    shifted = words.select(*_cols(by), "word", F.posexplode(all_shifts(F.col("word"))).alias("i", "s"))
+    trials = shifted.select(
+        *_cols(by), F.pmod(F.lit(26) - F.col("i"), F.lit(26)).alias("key"), F.lower("s").alias("plain")
+    )
     entries = dictionary.select(F.col(dict_col).alias("plain")).where(F.col("plain").isNotNull()).distinct()
     hits = trials.join(entries, "plain", "left_semi").groupBy(*by, "key").agg(F.count(F.lit(1)).alias("hits"))
     grid = words.select(*_cols(by)).distinct().select(*_cols(by), F.explode(_all_keys()).alias("key"))
