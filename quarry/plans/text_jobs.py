@@ -204,3 +204,18 @@ WHERE ('0x' || substr(md5('42:' || doc_name || '#' || CAST(line_no AS VARCHAR)),
 """
 
 EVEN_LINE_NUMBERS_SQL = "SELECT doc_name, line_no, value FROM corpus_lines WHERE line_no % 2 = 0"
+
+
+def page_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word report for every fetched page of ``pages`` (page_id, url, html), markup tokenized as text."""
+    pages = read_table(spark, data_dir, "pages")
+    return text.word_stats(pages, "html", case="lower", by=["url"])
+
+
+PAGE_WORD_STATS_SQL = f"""
+WITH t AS (SELECT url, unnest(regexp_extract_all(html, '{_SQL_PATTERN}')) AS tok FROM pages),
+c AS (SELECT url, lower(tok) AS word, tok, count(*) AS n FROM t GROUP BY 1, 2, 3),
+w AS (SELECT url, word, sum(n) AS occ, string_agg(tok, ',' ORDER BY tok) AS reps FROM c GROUP BY 1, 2)
+SELECT url, word, occ / sum(occ) OVER (PARTITION BY url) AS percentage, occ::BIGINT AS occurrences, reps AS representations
+FROM w
+"""
