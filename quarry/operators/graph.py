@@ -156,3 +156,13 @@ def edge_contributions(edges: DataFrame, ranks: DataFrame, rank_col: str = "page
     weights = out_weighted_edges(edges.join(ranks.select(F.col(id_col).alias("src")), "src", "left_semi"))
     r = ranks.select(F.col(id_col).alias("src"), F.col(rank_col).alias("__rank"))
     return weights.join(r, "src").select("src", "dst", (F.col("__rank") / F.col("out")).alias("contribution"))
+
+
+def rank_report(ranks: DataFrame, id_col: str = "id", rank_col: str = "pagerank") -> DataFrame:
+    """Vertices numbered by falling rank (ties by id) with each one's share of the total rank."""
+    from quarry.operators.relational import with_global_position
+
+    total = ranks.select(F.sum(rank_col)).scalar()
+    shared = ranks.withColumn("share", F.col(rank_col) / total)
+    placed = with_global_position(shared, [F.desc(rank_col), F.asc(id_col)])
+    return placed.select("position", id_col, rank_col, "share")

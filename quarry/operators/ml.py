@@ -155,3 +155,58 @@ def load_model(path: str) -> PipelineModel:
 def as_array(col: str) -> Column:
     """A vector column as ``array<double>`` (for results and storage outside Spark ML)."""
     return vector_to_array(F.col(col))
+
+
+def predict(model: PipelineModel, df: DataFrame, prediction: str = "prediction", out: str = "predictions") -> DataFrame:
+    """Score rows with a fitted pipeline; the regression output is named ``out``."""
+    scored = model.transform(df)
+    return scored.withColumnRenamed(prediction, out) if prediction != out else scored
+
+
+def residuals(model: PipelineModel, df: DataFrame, label: str, keep: Sequence[str] = (), prediction: str = "prediction") -> DataFrame:
+    """Label, prediction and label minus prediction for each row, with the ``keep`` key columns."""
+    scored = model.transform(df)
+    return scored.select(
+        *keep, label, prediction, (F.col(label) - F.col(prediction)).alias("residual")
+    )
+
+
+def regression_metrics(model: PipelineModel, df: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """RMSE and R² of a fitted regression on held-out rows, in one aggregation."""
+    scored = model.transform(df)
+    err2 = F.pow(F.col(label) - F.col(prediction), 2)
+    return scored.agg(
+        F.sqrt(F.avg(err2)).alias("rmse"),
+        (F.lit(1.0) - F.try_divide(F.sum(err2), F.var_pop(label) * F.count(label))).alias("r2"),
+        F.count(F.lit(1)).alias("n"),
+    )
+
+
+def classification_results(model: PipelineModel, df: DataFrame, label: str) -> DataFrame:
+    """True label beside predicted class (threshold 0.5) and the probability of class 1."""
+    scored = positive_probability(model.transform(df))
+    return scored.select(label, F.col("prediction").cast("int").alias("prediction"), F.col("probability_1").alias("probability"))
+
+
+def fit_classifier_pipeline(
+    df: DataFrame, categorical: Sequence[str], numeric: Sequence[str], label: str, handle_invalid: str = "error"
+) -> PipelineModel:
+    """Drop incomplete rows, index and one-hot encode categories, assemble, fit logistic regression: one unit.
+
+    Categories are numbered by their frequency in ``df`` (the training rows
+    only), so scoring never sees statistics of held-out rows.
+    """
+    clean = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in categorical)) if categorical else df
+    stages = [complete_rows_filter([*numeric, label])]
+    features = list(numeric)
+    if categorical:
+        stages += [index_categories(categorical, handle_invalid=handle_invalid), one_hot([f"{c}_index" for c in categorical])]
+        features = [*numeric, *[f"{c}_index_vec" for c in categorical]]
+    return fit_logistic(clean, features, label, pre_stages=stages)
+
+
+def refit_and_score(labelled: DataFrame, new: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Fit on every labelled row and score a second table, keeping its columns plus probability and prediction."""
+    model = fit_logistic(labelled, features, label)
+    scored = positive_probability(model.transform(new))
+    return scored.drop("features", "rawPrediction", "probability").withColumnRenamed("probability_1", "probability")

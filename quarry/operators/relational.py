@@ -62,14 +62,15 @@ def pair_with(df: DataFrame, col: str, value=1, name: str = "value") -> DataFram
 def expand_item_and_map(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One-to-many map: each value becomes an item row (pos 0) and a one-entry map row ``{value: 1}`` (pos 1).
 
-    The two shapes are fields of one struct, each null where it does not apply.
+    The two shapes are fields of one struct, each null where it does not apply;
+    a null value gives a null map (a map key cannot be null).
     """
     entry_type = "map<string,int>"
     variants = F.array(
         F.struct(F.col(col).cast("string").alias("item"), F.lit(None).cast(entry_type).alias("entry")),
         F.struct(
             F.lit(None).cast("string").alias("item"),
-            F.create_map(F.col(col).cast("string"), F.lit(1)).alias("entry"),
+            F.when(F.col(col).isNotNull(), F.create_map(F.col(col).cast("string"), F.lit(1))).alias("entry"),
         ),
     )
     return df.select(*keep, F.posexplode(variants).alias("pos", "v")).select(

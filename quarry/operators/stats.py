@@ -141,3 +141,31 @@ def approx_quantiles(
             )
         )
     return df.agg(F.flatten(F.array(*per_col)).alias("__q")).select(F.inline("__q"))
+
+
+def sample_stddev(df: DataFrame, col: str, name: str = "stddev") -> DataFrame:
+    """Standard deviation with divisor n - 1 (null for fewer than two values)."""
+    return df.agg(F.stddev_samp(col).alias(name))
+
+
+def format_decimal(df: DataFrame, col: str, places: int = 2, name: str | None = None) -> DataFrame:
+    """Add a display string: rounded half-even to ``places`` decimals, with thousands separators."""
+    return df.withColumn(name or f"{col}_text", F.format_number(F.bround(F.col(col), places), places))
+
+
+def date_parts(df: DataFrame, col: str, parts: Sequence[str] = ("day_of_month", "month", "year", "day_of_year", "week_of_year")) -> DataFrame:
+    """Add calendar parts of a date or timestamp column; ``week_of_year`` is the ISO 8601 week."""
+    makers = {
+        "day_of_month": F.dayofmonth,
+        "month": F.month,
+        "year": F.year,
+        "day_of_year": F.dayofyear,
+        "week_of_year": F.weekofyear,
+        "hour": F.hour,
+    }
+    return df.withColumns({p: makers[p](F.col(col)) for p in parts})
+
+
+def yearly_mean(df: DataFrame, date_col: str, value_col: str, by: Sequence[str] = (), name: str | None = None) -> DataFrame:
+    """Mean of ``value_col`` per calendar year of ``date_col`` (and per ``by`` keys)."""
+    return df.groupBy(*by, F.year(date_col).alias("year")).agg(F.avg(value_col).alias(name or f"avg_{value_col}"))

@@ -166,3 +166,15 @@ def hashtag_counts(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame
         .groupBy(*by, "tag")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def split_tokens(df: DataFrame, col: str, sep: str = " ", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per piece of ``col`` split at the literal ``sep``; empty pieces are kept."""
+    import re
+
+    return df.select(*_cols(keep), F.explode(F.split(F.col(col), re.escape(sep), -1)).alias("token"))
+
+
+def token_characters(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per character of each value of ``col``."""
+    return df.select(*_cols(keep), F.explode(characters(col)).alias("character"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.relational import latest_per_key, with_global_position
+from quarry.operators.relational import latest_per_key
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -54,11 +54,7 @@ def pagerank_final(spark: SparkSession, data_dir: str, state_dir: str | None = N
 
 def rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages by falling final rank (ties by id) with their share of the total."""
-    ranks = pagerank_final(spark, data_dir)
-    total = ranks.select(F.sum("pagerank")).scalar()
-    shared = ranks.withColumn("share", F.col("pagerank") / total)
-    placed = with_global_position(shared, [F.desc("pagerank"), F.asc("id")])
-    return placed.select("position", "id", "pagerank", "share")
+    return graph.rank_report(pagerank_final(spark, data_dir))
 
 
 def latest_rank_per_vertex(spark: SparkSession, data_dir: str) -> DataFrame:

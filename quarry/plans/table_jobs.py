@@ -18,21 +18,13 @@ DEALS_OVER_300_SQL = (
 def stock_yearly_mean_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close per symbol and calendar year."""
     q = read_table(spark, data_dir, "stock_quotes")
-    return q.groupBy("symbol", F.year("date").alias("year")).agg(F.avg("close").alias("avg_close"))
+    return stats.yearly_mean(q, "date", "close", by=["symbol"], name="avg_close")
 
 
 def stock_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of month, month, year, day of year and ISO week of each quote's date."""
-    q = read_table(spark, data_dir, "stock_quotes")
-    return q.select(
-        "symbol",
-        "date",
-        F.dayofmonth("date").alias("day_of_month"),
-        F.month("date").alias("month"),
-        F.year("date").alias("year"),
-        F.dayofyear("date").alias("day_of_year"),
-        F.weekofyear("date").alias("week_of_year"),
-    )
+    q = read_table(spark, data_dir, "stock_quotes").select("symbol", "date")
+    return stats.date_parts(q, "date")
 
 
 def stock_price_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +71,7 @@ def sales_overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             "stddev_sales": F.stddev_samp("sales"),
         },
     )
-    return out.withColumn("stddev_text", F.format_number(F.bround("stddev_sales", 2), 2))
+    return stats.format_decimal(out, "stddev_sales", 2, name="stddev_text")
 
 
 def deals_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,17 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     """Hand every micro-batch to ``fn(batch, batch_id)``; the checkpoint records progress."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     return writer.trigger(**_trigger_kwargs(trigger)).start()
+
+
+def stream_records(lines: DataFrame, names: Sequence[str], col: str = "value") -> DataFrame:
+    """Turn arriving comma-separated lines into typed numeric columns plus a ``bad`` flag (batch or stream)."""
+    from quarry.functions.parse import csv_fields
+
+    fields, bad = csv_fields(F.col(col), list(names))
+    return lines.select("*", *fields, bad)
+
+
+def stream_score(records: DataFrame, model, prediction: str = "prediction", out: str = "predictions", bad_col: str = "bad") -> DataFrame:
+    """Apply a model loaded once to every arriving record; flagged records get a null prediction."""
+    scored = model.transform(records)
+    return scored.withColumn(out, F.when(~F.col(bad_col), F.col(prediction))).drop("features", prediction)
