@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.cipher import ENGLISH_PROFILE, all_shifts, decode, encode
 from quarry.functions.text import TOKEN_PATTERN
-from quarry.operators.text import char_stats, token_counts
+from quarry.operators.text import char_stats, char_stats_from_counts, token_counts
+from quarry.session import checkpoint_root
 
 
 def _all_keys() -> Column:
@@ -94,7 +95,13 @@ def candidate_keys(alignment: DataFrame, groups: DataFrame, by: Sequence[str]) -
 
 
 def key_hits(
-    lines: DataFrame, col: str, dictionary: DataFrame, by: Sequence[str], dict_col: str = "word", pattern: str = TOKEN_PATTERN
+    lines: DataFrame,
+    col: str,
+    dictionary: DataFrame,
+    by: Sequence[str],
+    dict_col: str = "word",
+    pattern: str = TOKEN_PATTERN,
+    spellings: DataFrame | None = None,
 ) -> DataFrame:
     """For each group and key 0-25: how many distinct upper-cased words decode to a dictionary entry.
 
@@ -102,18 +109,20 @@ def key_hits(
     are semi-joined with the distinct dictionary.  Groups with tokens get all
     26 keys, zero hits included.
     """
-    words = token_counts(lines, col, by, pattern).select(*_cols(by), F.upper("token").alias("word")).distinct()
+    spellings = spellings if spellings is not None else token_counts(lines, col, by, pattern)
+    words = spellings.select(*_cols(by), F.upper("token").alias("word")).distinct()
     # Shifting forward by i is decoding with key (26 - i) mod 26.
-    shifted = words.select(*_cols(by), "word", F.posexplode(all_shifts(F.col("word"))).alias("i", "s"))
+    shifted = words.select(*_cols(by), F.posexplode(all_shifts(F.col("word"))).alias("i", "s"))
     trials = shifted.select(
-        *_cols(by), F.pmod(F.lit(26) - F.col("i"), F.lit(26)).alias("key"), F.lower("s").alias("plain")
+        *_cols(by), F.pmod(F.lit(26) - F.col("i"), F.lit(26)).cast("int").alias("key"), F.lower("s").alias("plain")
     )
-    entries = dictionary.select(F.col(dict_col).alias("plain")).where(F.col("plain").isNotNull()).distinct()
-    hits = trials.join(entries, "plain", "left_semi").groupBy(*by, "key").agg(F.count(F.lit(1)).alias("hits"))
-    grid = words.select(*_cols(by)).distinct().select(*_cols(by), F.explode(_all_keys()).alias("key"))
-    return grid.join(hits, [*by, "key"], "left").select(
-        *_cols(by), F.col("key").cast("int"), F.coalesce("hits", F.lit(0)).cast("long").alias("hits")
+    entries = (
+        dictionary.select(F.col(dict_col).alias("plain")).where(F.col("plain").isNotNull()).distinct()
+        .withColumn("__known", F.lit(1))
     )
+    # Every word appears under all 26 keys, so a left join keeps zero-hit keys without a separate grid.
+    matched = trials.join(entries, "plain", "left")
+    return matched.groupBy(*by, "key").agg(F.count("__known").cast("long").alias("hits"))
 
 
 def select_key(candidates: DataFrame, hits: DataFrame, groups: DataFrame, by: Sequence[str], min_hits: int = 5) -> DataFrame:
@@ -144,13 +153,17 @@ def find_keys(
     """
     spark = lines.sparkSession
     groups = lines.select(*_cols(by)).distinct()
-    ranks = rank_letters(letter_report(lines, col, by), by)
+    # The spelling counts feed both the letter ranks and the word list; writing them once to the
+    # checkpoint folder (far smaller than the lines) keeps the corpus from being tokenized twice.
+    checkpoint_root(spark)
+    spellings = token_counts(lines, col, by).checkpoint(eager=True)
+    ranks = rank_letters(char_stats_from_counts(spellings, "upper", by, "letter"), by)
     alignment = align_by_rank(ranks, profile_table(spark, profile), by)
     candidates = candidate_keys(alignment, groups, by)
     if supplied is not None:
         given = supplied.select(*_cols(by), F.lit(1).alias("priority"), F.pmod(F.col("key"), F.lit(26)).cast("int").alias("key"))
         candidates = candidates.join(given.select(*_cols(by)), by, "left_anti").unionByName(given)
-    hits = key_hits(lines, col, dictionary, by)
+    hits = key_hits(lines, col, dictionary, by, spellings=spellings)
     return select_key(candidates, hits, groups, by, min_hits)
 
 

@@ -81,7 +81,13 @@ def char_stats(
     Characters are taken from the distinct spellings and weighted by their
     counts, so each distinct token is split into characters once.
     """
-    spellings = token_counts(df, col, by, pattern)
+    return char_stats_from_counts(token_counts(df, col, by, pattern), case, by, key)
+
+
+def char_stats_from_counts(
+    spellings: DataFrame, case: str = "lower", by: Sequence[str] = (), key: str = "letter"
+) -> DataFrame:
+    """``char_stats`` from ``(by..., token, n)`` spelling counts, so one tokenization can feed several reports."""
     chars = (
         spellings.select(*_cols(by), F.explode(characters("token")).alias("ch"), "n")
         .groupBy(*by, "ch")
