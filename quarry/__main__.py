@@ -75,8 +75,9 @@ def main(argv: list[str] | None = None) -> None:
         )
         dictionary = files.read_lines(spark, args.dictionary).select(F.trim("value").alias("word"))
         keys = cipher_jobs.run_crack_job(spark, lines, dictionary, args.out)
-        for row in keys.where("key < 0").collect():
-            print(f"no key found for {row.doc_name}")
+        failed = keys.where("key < 0")
+        failed.write.mode("error").option("header", True).csv(f"{args.out}/failed_files")
+        print(f"files without a key: {failed.count()} (listed in {args.out}/failed_files)")
     elif args.command == "pagerank":
         graph_jobs.run_pagerank_job(spark, files.read_lines(spark, args.input), args.out)
 
