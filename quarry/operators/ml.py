@@ -148,8 +148,12 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None
     writer.save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, session=None) -> PipelineModel:
+    """Load a stored model, optionally through another session (as a separate job would)."""
+    reader = PipelineModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(path)
 
 
 def as_array(col: str) -> Column:

@@ -80,12 +80,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Score held-out rows with the fitted model and with a copy saved and loaded in a new session."""
     model_dir = model_dir or scratch_path(spark, "spend-model")
     model, rows = train_spend_model(spark, data_dir, model_dir)
-    other = spark.newSession()
-    loaded = ml.load_model(model_dir)
+    loaded = ml.load_model(model_dir, session=spark.newSession())
     test = rows.where(~F.col("is_train"))
     before = model.transform(test).withColumnRenamed("prediction", "prediction_before").drop("features")
     after = loaded.transform(before).withColumnRenamed("prediction", "prediction_after")
-    del other
     return after.select("email", "prediction_before", "prediction_after")
 
 
@@ -285,7 +283,7 @@ FROM p
 
 SPEND_FEED_PARSE_SQL = r"""
 WITH p AS (SELECT arrived_at, value, list_transform(string_split(value, ','), lambda x: trim(x, ' ')) AS f FROM spend_feed),
-g AS (SELECT *, len(f) = 4 AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))) AS ok FROM p)
+g AS (SELECT *, len(f) = 4 AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))) AS ok FROM p)
 SELECT arrived_at, value,
        CASE WHEN ok THEN f[1]::DOUBLE END AS avg_session_length, CASE WHEN ok THEN f[2]::DOUBLE END AS time_on_app,
        CASE WHEN ok THEN f[3]::DOUBLE END AS time_on_website, CASE WHEN ok THEN f[4]::DOUBLE END AS length_of_membership,

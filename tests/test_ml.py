@@ -82,7 +82,7 @@ def test_model_roundtrip_and_overwrite_rule(spark, small_dir, scratch):
 
 def test_spend_parse_flags_bad_lines(spark):
     # Made-up feed lines: good, padded, empty, short, long and non-numeric.
-    lines = ["1,2,3,4", " 1.5 , -2e1,+3.,.4", "", "1,2,3", "1,2,3,4,5", "1,n/a,3,4"]
+    lines = ["1,2,3,4", " 1.5 , -2e1,+3.0,0.4", "", "1,2,3", "1,2,3,4,5", "1,n/a,3,4", "1,.5,3,4", "1,2.,3,4"]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = [(r.bad, r.avg_session_length, r.time_on_app) for r in ml_jobs.parse_spend_lines(df).collect()]
     assert got[0] == (False, 1.0, 2.0)
