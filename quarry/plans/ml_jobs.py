@@ -189,6 +189,20 @@ def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select("test_auc", "test_hard_auc", n_train.cast("long").alias("n_train"), F.col("n_test").cast("long"))
 
 
+def passenger_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out passenger: true survival, predicted class (threshold 0.5) and survival probability."""
+    rows = passenger_complete_rows(spark, data_dir)
+    is_train = F.coalesce(in_fraction(F.col("passenger_id"), 0.7), F.lit(False))
+    model = fit_survival_pipeline(rows.where(is_train))
+    scored = ml.positive_probability(model.transform(rows.where(~is_train)))
+    return scored.select(
+        "passenger_id",
+        "survived",
+        F.col("prediction").cast("int").alias("prediction"),
+        F.col("probability_1").alias("probability"),
+    )
+
+
 # ---- churn --------------------------------------------------------------------------------------
 
 
@@ -229,11 +243,7 @@ def churn_refit_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ship_crew_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares for crew size from size, age and cruise line (its frequency index used as a number)."""
-    ships = read_table(spark, data_dir, "ships")
-    indexed = ml.index_categories(["cruise_line"]).fit(ships).transform(ships)
-    key = composite_key("ship_name", "cruise_line", "age")
-    indexed = indexed.withColumn("is_train", F.coalesce(in_fraction(key, 0.7), F.lit(False)))
-    model = ml.fit_linear(indexed.where("is_train"), SHIP_FEATURES, "crew")
+    model, indexed = _ship_model(spark, data_dir)
     coefficients, intercept = ml.linear_parts(model)
     report = ml.regression_fit_report(model.transform(indexed), "crew", "prediction", F.col("is_train"))
     return report.select(
@@ -247,6 +257,20 @@ def ship_crew_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ship_model(spark: SparkSession, data_dir: str):
+    ships = read_table(spark, data_dir, "ships")
+    indexed = ml.index_categories(["cruise_line"]).fit(ships).transform(ships)
+    key = composite_key("ship_name", "cruise_line", "age")
+    indexed = indexed.withColumn("is_train", F.coalesce(in_fraction(key, 0.7), F.lit(False)))
+    return ml.fit_linear(indexed.where("is_train"), SHIP_FEATURES, "crew"), indexed
+
+
+def ship_crew_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out ship: actual crew, predicted crew and the difference, from the crew-size model."""
+    model, indexed = _ship_model(spark, data_dir)
+    return ml.residuals(model, indexed.where(~F.col("is_train")), "crew", keep=["ship_name", "cruise_line"])
+
+
 SPEND_TRAIN_TEST_SPLIT_SQL = """
 SELECT email, CASE WHEN ('0x' || substr(md5('42:' || email), 1, 8))::BIGINT < 0.7 * 4294967296
                    THEN 'train' ELSE 'test' END AS split

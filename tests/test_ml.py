@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import in_fraction
 from quarry.operators import ml
 from quarry.plans import ml_jobs
+from tests.conftest import data_root
 from tests.helpers import assert_same_as_sql
 
 
@@ -45,7 +46,7 @@ def _newton_logistic(x, y, iters=50):
 
 
 def test_logistic_is_maximum_likelihood(spark):
-    accounts = spark.read.parquet(f"{__import__('os').environ['TEST_DATA_DIR']}/sf0.01/accounts.parquet").where("churn IS NOT NULL")
+    accounts = spark.read.parquet(f"{data_root()}/sf0.01/accounts.parquet").where("churn IS NOT NULL")
     model = ml.fit_logistic(accounts, ml_jobs.CHURN_FEATURES, "churn")
     lr = model.stages[-1]
     rows = accounts.select(*ml_jobs.CHURN_FEATURES, "churn").collect()
@@ -129,3 +130,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same_as_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_passenger_predictions_follow_threshold(spark, small_dir):
+    rows = ml_jobs.passenger_test_predictions(spark, small_dir).collect()
+    summary = ml_jobs.passenger_survival_model(spark, small_dir).first()
+    assert len(rows) == summary.n_test
+    assert all(r.prediction == (1 if r.probability > 0.5 else 0) for r in rows)
+
+
+def test_ship_residuals_match_report(spark, small_dir):
+    res = np.array([r.residual for r in ml_jobs.ship_crew_residuals(spark, small_dir).collect()])
+    report = ml_jobs.ship_crew_regression(spark, small_dir).first()
+    assert len(res) == report.n_test
+    assert report.test_rmse == pytest.approx(float(np.sqrt(np.mean(res**2))), rel=1e-9)
