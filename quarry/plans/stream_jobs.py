@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parse import json_text_field
 from quarry.functions.text import space_pieces
 from quarry.operators import ml, text
-from quarry.plans.ml_jobs import SPEND_FEATURES, parse_spend_lines, score_spend_records, train_spend_model
+from quarry.plans.ml_jobs import parse_spend_lines, score_spend_records, train_spend_model
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import jobs
