@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Readers: an unquoted empty field is null and a quoted empty field ("") is an empty string.
+# Spark's default null marker is the empty string, which would merge the two, so the readers
+# name a marker that text never holds (the NUL character).
+_CSV_READ = {"header": True, "escape": '"', "nullValue": "\u0000"}
+
+
 def read_lines(spark: SparkSession, path: str, *, whole_path_column: str | None = None) -> DataFrame:
     """One row per text line (column ``value``); blank lines are kept.
 
@@ -28,29 +34,17 @@ def read_lines(spark: SparkSession, path: str, *, whole_path_column: str | None
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV; the header names the columns and every column is a string."""
-    return spark.read.option("header", True).option("escape", '"').csv(path)
+    return spark.read.options(**_CSV_READ).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV with column types inferred from the values (an extra pass over the data)."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("escape", '"')
-        .csv(path)
-    )
+    return spark.read.options(**_CSV_READ).option("inferSchema", True).csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Headed CSV under a declared schema, applied by column position; the header line is skipped."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**_CSV_READ).option("enforceSchema", True).option("multiLine", True).csv(path)
 
 
 def read_libsvm_dense(spark: SparkSession, path: str, num_features: int) -> DataFrame:
