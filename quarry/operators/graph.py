@@ -11,6 +11,7 @@ executors, and lets a stopped job resume from its last completed round.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,26 +49,31 @@ def out_weighted_edges(edges: DataFrame) -> DataFrame:
     return edges.join(out, "src").select("src", "dst", "out")
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _round_path(state_dir: str, t: int) -> str:
-    return os.path.join(state_dir, "ranks", f"iteration={t}")
+def _committed_attempt(spark: SparkSession, state_dir: str, t: int) -> str | None:
+    """A fully written attempt folder of round ``t`` (one with a _SUCCESS marker), or None."""
+    fs, round_dir = _fs(spark, _round_dir(state_dir, t))
+    if not fs.exists(round_dir):
+        return None
+    for status in fs.listStatus(round_dir):
+        attempt = status.getPath()
+        if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+            return attempt.toString()
+    return None
 
 
-def _last_completed_round(spark: SparkSession, state_dir: str, rounds: int) -> int:
-    """Highest round whose output was fully committed (its _SUCCESS marker exists), or -1."""
-    last = -1
-    for t in range(rounds + 1):
-        if _fs_exists(spark, os.path.join(_round_path(state_dir, t), "_SUCCESS")):
-            last = t
-        else:
-            break
-    return last
+def _round_dir(state_dir: str, t: int) -> str:
+    return os.path.join(state_dir, "rounds", f"round={t:06d}")
+
+
+def _new_attempt(state_dir: str, t: int) -> str:
+    """A fresh folder for one attempt at round ``t``; earlier, unfinished attempts are left alone."""
+    return os.path.join(_round_dir(state_dir, t), f"attempt-{uuid.uuid4().hex}")
 
 
 def damped_rank_rounds(
@@ -85,9 +91,10 @@ def damped_rank_rounds(
     ``vertices`` has ``id``; ``weighted_edges`` has ``src``, ``dst``, ``out``.
     Round 0 gives every vertex ``start`` (1/N when None).  Rank sent to ids
     that are not vertices is lost; a vertex without in-edges gets 1 - d.
-    Rounds are stored under ``state_dir``; an existing, partly finished
-    ``state_dir`` is resumed from its last completed round.  Returns the whole
-    history ``(id, iteration, rank)`` read back from storage.
+    Every round is written to a new folder under ``state_dir``; a stopped
+    run is resumed after its last committed round, and nothing already in
+    ``state_dir`` is overwritten or removed.  Returns the whole history
+    ``(id, iteration, rank)`` read back from storage.
     """
     spark = vertices.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -95,29 +102,41 @@ def damped_rank_rounds(
     weights = weighted_edges.select("src", "dst", "out").repartition(n_parts, "src").persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    done: list[str] = []
     try:
-        done = _last_completed_round(spark, state_dir, rounds)
-        if done < 0:
+        for t in range(rounds + 1):
+            attempt = _committed_attempt(spark, state_dir, t)
+            if attempt is None:
+                break
+            done.append(attempt)
+        if not done:
             init = start if start is not None else F.lit(1.0) / F.lit(verts.count())
             init = init if isinstance(init, Column) else F.lit(float(init))
-            verts.select("id", init.cast("double").alias("rank")).write.mode("overwrite").parquet(_round_path(state_dir, 0))
-            done = 0
-        for t in range(done + 1, rounds + 1):
-            prev = spark.read.schema("id string, rank double").parquet(_round_path(state_dir, t - 1))
+            path = _new_attempt(state_dir, 0)
+            verts.select("id", init.cast("double").alias("rank"), F.lit(0).cast("long").alias("iteration")).write.parquet(path)
+            done.append(path)
+        for t in range(len(done), rounds + 1):
+            prev = spark.read.schema(ROUND_SCHEMA).parquet(done[-1]).select("id", "rank")
             sums = (
                 weights.join(prev, weights.src == prev.id)
                 .groupBy("dst")
                 .agg(F.sum(F.col("rank") / F.col("out")).alias("incoming"))
             )
             nxt = verts.join(sums, verts.id == sums.dst, "left").select(
-                "id", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank")
+                "id",
+                (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("rank"),
+                F.lit(t).cast("long").alias("iteration"),
             )
-            nxt.write.mode("overwrite").parquet(_round_path(state_dir, t))
+            path = _new_attempt(state_dir, t)
+            nxt.write.parquet(path)
+            done.append(path)
     finally:
         verts.unpersist()
         weights.unpersist()
-    history = spark.read.schema("id string, rank double, iteration bigint").parquet(os.path.join(state_dir, "ranks"))
-    return history.where(F.col("iteration") <= rounds)
+    return spark.read.schema(ROUND_SCHEMA).parquet(*done[: rounds + 1])
+
+
+ROUND_SCHEMA = "id string, rank double, iteration bigint"
 
 
 def with_round_share(history: DataFrame, rank_col: str = "rank", round_col: str = "iteration", out: str = "perc_rank") -> DataFrame:

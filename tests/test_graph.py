@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,11 +43,15 @@ def test_resume_after_stop_gives_same_result(spark, scratch):
     full = sorted(graph.pagerank_history(v, e, f"{scratch}/a").collect())
     w = graph.out_weighted_edges(e)
     graph.damped_rank_rounds(v, w, f"{scratch}/b", rounds=7).count()
+    # An unfinished attempt at round 8, as a crash mid-write leaves it, is skipped and kept.
+    stale = os.path.join(scratch, "b", "rounds", "round=000008", "attempt-crashed")
+    os.makedirs(stale)
     resumed = sorted(graph.pagerank_history(v, e, f"{scratch}/b").collect())
     assert [(r.page, r.iteration) for r in resumed] == [(r.page, r.iteration) for r in full]
     for a, b in zip(resumed, full):
         assert a.pagerank == pytest.approx(b.pagerank, rel=1e-12)
         assert a.perc_rank == pytest.approx(b.perc_rank, rel=1e-12)
+    assert os.path.isdir(stale)
 
 
 def test_odd_graph_shapes(spark, scratch):
