@@ -151,8 +151,8 @@ def pagerank_history(vertices: DataFrame, edges: DataFrame, state_dir: str, damp
     Out-degrees count every edge row of a source, also edges to ids that are
     not vertices.
     """
-    weights = out_weighted_edges(edges.join(vertices.select(F.col("id").alias("src")), "src", "left_semi"))
-    hist = damped_rank_rounds(vertices, weights, state_dir, rounds=iterations, damping=damping)
+    # Sources that are not vertices hold no rank, so the rank join drops their edges by itself.
+    hist = damped_rank_rounds(vertices, out_weighted_edges(edges), state_dir, rounds=iterations, damping=damping)
     hist = with_round_share(hist)
     return hist.select(F.col("id").alias("page"), "iteration", F.col("rank").alias("pagerank"), "perc_rank")
 
@@ -172,7 +172,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, reset: float
 
 def edge_contributions(edges: DataFrame, ranks: DataFrame, rank_col: str = "pagerank", id_col: str = "page") -> DataFrame:
     """Each edge's source rank divided by its source's out-degree (edges from non-ranked sources dropped)."""
-    weights = out_weighted_edges(edges.join(ranks.select(F.col(id_col).alias("src")), "src", "left_semi"))
+    weights = out_weighted_edges(edges)
     r = ranks.select(F.col(id_col).alias("src"), F.col(rank_col).alias("__rank"))
     return weights.join(r, "src").select("src", "dst", (F.col("__rank") / F.col("out")).alias("contribution"))
 
