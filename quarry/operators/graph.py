@@ -24,9 +24,16 @@ def adjacency_fields(lines: DataFrame, col: str = "value") -> DataFrame:
     return lines.select(fields.alias("fields")).where(F.size("fields") > 0)
 
 
-def adjacency_vertices(lines: DataFrame, col: str = "value") -> DataFrame:
-    """The first field of every non-blank line, once per id, with ``name`` = 'vertice_' + id."""
-    ids = adjacency_fields(lines, col).select(F.element_at("fields", 1).alias("id")).distinct()
+def adjacency_vertices(lines: DataFrame, col: str = "value", include_targets: bool = False) -> DataFrame:
+    """The first field of every non-blank line, once per id, with ``name`` = 'vertice_' + id.
+
+    With ``include_targets`` ids that appear only as link targets are vertices too.
+    """
+    fields = adjacency_fields(lines, col)
+    ids = fields.select(F.element_at("fields", 1).alias("id"))
+    if include_targets:
+        ids = fields.select(F.explode("fields").alias("id"))
+    ids = ids.distinct()
     return ids.select("id", F.concat(F.lit("vertice_"), F.col("id")).alias("name"))
 
 

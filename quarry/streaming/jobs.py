@@ -46,6 +46,11 @@ def read_line_stream(spark: SparkSession, fmt: str = "text", **options) -> DataF
     return spark.readStream.format(fmt).options(**options).load()
 
 
+def stamp_arrival(stream: DataFrame, col: str = "received_at") -> DataFrame:
+    """Add the processing time of each micro-batch as ``col``, for sources without an event time."""
+    return stream.withColumn(col, F.current_timestamp())
+
+
 def windowed_counts(
     events: DataFrame, ts: str, key: str, size: str, slide: str | None = None, delay: str = "16 minutes"
 ) -> DataFrame:

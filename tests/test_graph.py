@@ -59,6 +59,7 @@ def test_odd_graph_shapes(spark, scratch):
     df = lines(spark, ["", "a  b b", "b a ", "c c x", "d a", "   ", "a b b"])
     verts = sorted(r.id for r in graph.adjacency_vertices(df).collect())
     assert verts == ["a", "b", "c", "d"]
+    assert sorted(r.id for r in graph.adjacency_vertices(df, include_targets=True).collect()) == ["a", "b", "c", "d", "x"]
     edges = graph.adjacency_edges(df).collect()
     assert len(edges) == 2 + 1 + 2 + 1 + 2
     deg = {r.id: r.degree for r in graph.degrees(graph.adjacency_edges(df)).collect()}

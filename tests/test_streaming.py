@@ -2,6 +2,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from quarry.plans import ml_jobs, stream_jobs
@@ -93,3 +94,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same_as_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_arrival_stamp_on_text_stream(spark, scratch):
+    from quarry.streaming import jobs
+
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("a b a\nb\n")
+    stream = jobs.stamp_arrival(jobs.read_line_stream(spark, "text", path=src))
+    words = stream.select("received_at", F.explode(F.split("value", " ")).alias("word"))
+    counts = jobs.windowed_counts(words, "received_at", "word", "10 seconds")
+    q = jobs.start_change_log(counts, f"{scratch}/log", f"{scratch}/ck")
+    jobs.run_stream(q, 120)
+    got = jobs.current_counts(spark, f"{scratch}/log", ["window_start", "word"], "window_start timestamp, window_end timestamp, word string, count bigint")
+    assert sorted((r.word, r["count"]) for r in got.collect()) == [("a", 2), ("b", 2)]
