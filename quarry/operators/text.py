@@ -125,12 +125,13 @@ def distinct_words(df: DataFrame, col: str, case: str = "lower", pattern: str =
 
 
 def approx_distinct_words(
-    df: DataFrame, col: str, by: Sequence[str], case: str = "lower", rsd: float = 0.01, pattern: str = TOKEN_PATTERN
+    df: DataFrame, col: str, by: Sequence[str], case: str = "lower", rsd: float = 0.02, pattern: str = TOKEN_PATTERN
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct case-folded words per group, merged map-side.
 
-    With ``rsd=0.01`` the standard error is 1%; small groups are counted almost
-    exactly by the sparse representation.
+    ``rsd=0.02`` keeps about 3 KB of registers per group in the aggregation
+    buffer (Spark's sketch is dense) and puts a 10% error at about six
+    standard errors; small groups are counted almost exactly.
     """
     return (
         df.select(*_cols(by), F.explode(tokens(col, pattern)).alias("token"))
