@@ -171,3 +171,19 @@ CIPHER_ENCODE_CORPUS_SQL = f"""
 SELECT doc_name, line_no, translate({_UPPER.format('value')}, '{ALPHABET}', substr('{_AZ2}', 4, 26)) AS value
 FROM corpus_lines
 """
+
+
+def cipher_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose key search found no key, with the key that came closest and its dictionary hits."""
+    lines = _cipher(spark, data_dir)
+    keys = cipher.find_keys(lines, "value", _dictionary(spark, data_dir), BY)
+    hits = cipher.key_hits(lines, "value", _dictionary(spark, data_dir), BY)
+    best = hits.groupBy("doc_name").agg(
+        F.max_by(F.struct("key", "hits"), F.struct(F.col("hits"), -F.col("key"))).alias("b")
+    )
+    failed = keys.where(F.col("key") < 0).select("doc_name")
+    return failed.join(best, "doc_name", "left").select(
+        "doc_name",
+        F.col("b.key").alias("best_key"),
+        F.coalesce(F.col("b.hits"), F.lit(0)).cast("long").alias("best_hits"),
+    )

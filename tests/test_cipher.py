@@ -1,9 +1,12 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.cipher import decode, encode
 from quarry.operators import cipher
 from quarry.plans import cipher_jobs
+from tests.conftest import data_root
 from tests.helpers import assert_same_as_sql
 
 LINES = "doc_name string, line_no bigint, value string"
@@ -119,3 +122,13 @@ def test_crack_job_writes_reports_and_files(spark, odd_dir, scratch):
     decoded = spark.read.text(f"{scratch}/decoded")
     solved = lines.join(keys.where("key >= 0"), "doc_name").count()
     assert decoded.count() == solved
+
+
+def test_failed_files_report_best_key(spark):
+    # The sf0.1 intercepts hold noise files for which no key reaches the threshold.
+    data = os.path.join(data_root(), "sf0.1")
+    failed = {r.doc_name: r for r in cipher_jobs.cipher_failed_files(spark, data).collect()}
+    keys = {r.doc_name: r.key for r in cipher_jobs.crack_cipher_corpus(spark, data).select("doc_name", "key").distinct().collect()}
+    assert failed and set(failed) == {d for d, k in keys.items() if k < 0}
+    for row in failed.values():
+        assert row.best_hits < 5
