@@ -55,7 +55,7 @@ def band_plan(band: int, percent: int) -> tuple[int, bool]:
     def cost(segments: int, deletions: bool) -> float:
         mean, few = low / segments, 2 if deletions else 1
         chance = math.exp(-mean) * sum(mean**k / math.factorial(k) for k in range(few + 1)) if segments > 1 else 0
-        return segments + low * deletions + 1000 * segments * chance
+        return segments + low * deletions + 100 * segments * chance
 
     return min(((differ + 1, False), (differ // 2 + 1, True)), key=lambda x: cost(*x))
 
