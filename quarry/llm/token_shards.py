@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -37,11 +38,12 @@ class WordEncoder(dict):
     others go through the whole tokenizer.  Above ``most`` entries a memory is emptied and filled anew.
     """
 
-    def __init__(self, vocabulary: str, most: int = 600_000):
+    def __init__(self, vocabulary: str, most: int = 1_200_000):
         import regex
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.pieces = Tokenizer.from_str(vocabulary), most, {}
+        self.model = self.tokenizer.model
         rules = json.loads(vocabulary)
         steps = (rules.get("normalizer") or {}).get("normalizers", []), (rules.get("pre_tokenizer") or {}).get("pretokenizers", [])
         kinds = [[x["type"] for x in y] for y in steps]
@@ -56,10 +58,11 @@ class WordEncoder(dict):
             self.clear()
         text = word.decode("utf-8", "replace")
         low = text.lower()
-        if self.cut and max(text) < "ƀ" and max(low) < "ƀ" and "<|" not in text:
+        if self.cut and "<|" not in text and (text.isascii() or max(text) < "ƀ" and max(low) < "ƀ"):
             out = b"".join([self.pieces.get(x) or self._piece(x) for x in self.cut(low)])
         else:
-            out = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            out = struct.pack(f"<{len(ids)}I", *ids)
         self[word] = out
         return out
 
@@ -67,7 +70,8 @@ class WordEncoder(dict):
         if len(self.pieces) >= self.most:
             self.pieces.clear()
         shown = piece if piece.isascii() and piece.isalnum() else "".join([self.letters[x] for x in piece.encode()])
-        self.pieces[piece] = out = np.array([x.id for x in self.tokenizer.model.tokenize(shown)], "<u4").tobytes()
+        ids = [x.id for x in self.model.tokenize(shown)]
+        self.pieces[piece] = out = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
     def encode(self, text: bytes) -> bytes:
