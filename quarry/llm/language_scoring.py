@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.components import stored
 from quarry.llm.words import texts, word_hashes
 from quarry.sources.tables import read_table
 
@@ -49,10 +50,9 @@ def _counted(docs: DataFrame, keys_of) -> DataFrame:
     return docs.select("text", "target").mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-def _frequent(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their counts ``(2, n)``, for keys with at least ``share`` of all occurrences; at most ``1 / share`` of them."""
-    total = counts.agg(F.sum(F.col("target") + F.col("background"))).first()[0] or 0
-    table = counts.where(F.col("target") + F.col("background") >= max(2, share * total)).orderBy("key").toArrow()
+def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and their counts ``(2, n)``, for keys that occur at least ``least`` times."""
+    table = counts.where(F.col("target") + F.col("background") >= max(2, least)).orderBy("key").toArrow()
     return table.column("key").to_numpy(), np.array([table.column("target").to_numpy(), table.column("background").to_numpy()], np.float64)
 
 
@@ -95,25 +95,25 @@ def _pair_keys(places: np.ndarray, unknown: int) -> np.ndarray:
     return places[:-1] * (unknown + 1) + places[1:]
 
 
-def fit_language_models(docs: DataFrame, word_share: float = 1e-6, pair_share: float = 1e-6, backoff: float = 0.3) -> LanguageModels:
-    """Count both models over every row of ``docs(text, target)``; null ``target`` counts as background."""
-    words, single = _frequent(_counted(docs, lambda text: word_hashes(text, fold=True).view(np.int64)), word_share)
+def fit_language_models(docs: DataFrame, word_share: float = 1e-5, pair_share: float = 1e-6, backoff: float = 0.3) -> LanguageModels:
+    """Count both models over every row of ``docs(text, target)``; null ``target`` counts as background.
+
+    Words and pairs need ``word_share`` and ``pair_share`` of the corpus, so at most one by that share of them are kept.
+    """
+    counts = stored(_counted(docs, lambda text: word_hashes(text, fold=True).view(np.int64)))
+    totals = np.array([x or 0 for x in counts.agg(F.sum("target"), F.sum("background")).first()], np.float64)
+    words, single = _frequent(counts, word_share * totals.sum())
     shared = docs.sparkSession.sparkContext.broadcast(words)
-    counts = _counted(docs, lambda text: _pair_keys(_places(shared.value, text), len(shared.value)))
-    pairs, pair = _frequent(counts, pair_share)
-    starts = counts.groupBy(F.floor(F.col("key") / (len(words) + 1)).alias("key")).agg(F.sum("target"), F.sum("background")).orderBy("key").toArrow()
-    first = np.ones((2, len(words) + 1))
-    first[:, starts.column(0).to_numpy()] += np.array([starts.column(1).to_numpy(), starts.column(2).to_numpy()], np.float64).reshape(2, -1)
-    return language_models(words, single, pairs, pair, first, backoff)
-
-
-def language_models(words: np.ndarray, single: np.ndarray, pairs: np.ndarray, pair: np.ndarray, first: np.ndarray, backoff: float) -> LanguageModels:
-    """Losses in nats from counts; unknown words get what the vocabulary leaves of ``first``, the counts of first words of pairs."""
-    unknown = np.maximum(first[:, -1:], 1)
-    rates = np.concatenate([single, unknown], axis=1) + 0.5
-    rates /= rates.sum(1, keepdims=True)
+    pairs, pair = _frequent(_counted(docs, lambda text: _pair_keys(_places(shared.value, text), len(shared.value))), pair_share * totals.sum())
+    return language_models(words, single, pairs, pair, totals, backoff)
+
+
+def language_models(words: np.ndarray, single: np.ndarray, pairs: np.ndarray, pair: np.ndarray, totals: np.ndarray, backoff: float) -> LanguageModels:
+    """Losses in nats from the counts of words and pairs; the unknown word gets what the vocabulary leaves of ``totals``."""
+    uses = np.concatenate([single, (totals - single.sum(1))[:, None]], axis=1)
+    rates = (uses + 0.5) / (uses + 0.5).sum(1, keepdims=True)
     before, after = np.divmod(pairs, len(words) + 1)
-    joint = (1 - backoff) * pair / np.maximum(first[:, before], pair.clip(1)) + backoff * rates[:, after]
+    joint = (1 - backoff) * pair / np.maximum(uses[:, before], 1) + backoff * rates[:, after]
     return LanguageModels(words, -np.log(rates), pairs, -np.log(joint))
 
 
