@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import stored, connected_components
@@ -43,21 +43,24 @@ def most_differences(total: int, percent: int) -> int:
 
 
 @lru_cache(maxsize=4096)
-def band_plan(band: int, percent: int) -> tuple[int, bool]:
-    """Number of segments, and whether one-deletion neighbours are indexed, for a size band.
+def band_plan(band: int, percent: int) -> tuple[int, bool, int]:
+    """Number of segments for a size band, whether one-deletion neighbours are indexed, and how many segments are spare.
 
-    The cost of a plan is its index entries per set, plus the comparisons to expect from segments that
-    hold so few shingles that unrelated sets share them.
+    Unrelated sets share empty segments.  ``spare`` more segments than needed are equal in similar sets, so a set
+    with at most that many empty ones need not index them.  The cost of a plan is its index entries per set, plus the comparisons to
+    expect from segments that hold too few shingles to tell sets apart.
     """
     low, high = BAND_RATIO**band, BAND_RATIO ** (band + 1)
     differ = most_differences(2 * math.ceil(high), percent)
+    empty = (differ + 1) * math.exp(-low / (differ + 1))
+    spare = math.ceil(empty + 4 * math.sqrt(empty)) if differ > 8 else 0
 
-    def cost(segments: int, deletions: bool) -> float:
-        mean, few = low / segments, 2 if deletions else 1
+    def cost(segments: int, deletions: bool, _: int) -> float:
+        mean, few = low / segments, 2 if deletions else 0
         chance = math.exp(-mean) * sum(mean**k / math.factorial(k) for k in range(few + 1)) if segments > 1 else 0
-        return segments + low * deletions + 100 * segments * chance
+        return segments + low * deletions + (deletions or not spare) * 1000 * segments * chance
 
-    return min(((differ + 1, False), (differ // 2 + 1, True)), key=lambda x: cost(*x))
+    return min(((differ + 1 + spare, False, spare), (differ // 2 + 1, True, 0)), key=lambda x: cost(*x))
 
 
 def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -65,17 +68,19 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     n = len(shingles)
     band = int(math.log(n) / math.log(BAND_RATIO) + 1e-9)
     largest = n * 100 // percent
+    mixed = mix(shingles)
     out = []
     for b in range(band, int(math.log(largest) / math.log(BAND_RATIO) + 1e-9) + 1):
-        segments, deletions = band_plan(b, percent)
+        segments, deletions, spare = band_plan(b, percent)
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-        order = mix(shingles)
         sums = np.zeros(segments, np.uint64)
-        np.add.at(sums, segment, order)
+        np.add.at(sums, segment, mixed)
         name = np.arange(segments, dtype=np.uint64) + np.uint64(b << 40)
-        out.append(mix(sums ^ mix(name)))
+        whole = mix(sums ^ mix(name))
+        filled = np.bincount(segment, minlength=segments) > 0
+        out.append(whole[filled] if segments - filled.sum() <= spare else whole)
         if deletions:
-            out.append(mix((sums[segment] - order) ^ mix(name[segment])))
+            out.append(mix((sums[segment] - mixed) ^ mix(name[segment])))
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
@@ -139,11 +144,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     features = stored(_features(docs, words, percent))
     full = features.where("n > 0 and doc_id is not null")
     classes = full.groupBy("n", "set_hash").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
-    sets = full.join(classes.select("n", "set_hash", F.col("rep").alias("doc_id")), ["n", "set_hash", "doc_id"], "left_semi")
-    entries = sets.select("doc_id", F.explode("entries").alias("entry"))
-    firsts = entries.groupBy("entry").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = stored(entries.join(firsts.select("entry", "first"), "entry"))
-    compact = sets.select("doc_id", "n", "sketch")
+    reps = classes.select(F.col("rep").alias("doc_id")).distinct()
+    entries = full.select("doc_id", F.explode("entries").alias("entry"))
+    same = Window.partitionBy("entry")
+    groups = entries.select("doc_id", "entry", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first < last")
+    shared = stored(groups.drop("last").join(reps, "doc_id", "left_semi"))
+    compact = full.select("doc_id", "n", "sketch").join(reps, "doc_id", "left_semi")
 
     stars = shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = stars.alias("p").join(compact.alias("x"), F.expr("p.a = x.doc_id")).join(compact.alias("y"), F.expr("p.b = y.doc_id")).where(_may_link("x", "y", percent))
