@@ -6,8 +6,8 @@ most one element (``2 m > H``).  Sets are therefore indexed by their segments, o
 one-deletion neighbours of these.  Which of the two is cheaper is decided for each band of set sizes.  Candidates
 that share an index entry are refuted by a parity sketch or verified on the whole texts.
 
-Index entries are never expanded into all pairs.  First every set is compared with the smallest id of each of its entries;
-this joins groups of near copies.  Then only sets that share an entry but still lie in different components
+Index entries are never expanded into all pairs.  First every set is compared with one other, the smallest id of
+most of its entries; this joins groups of near copies.  Then only sets that share an entry but still lie in different components
 are compared, so no link that changes a component is missed.
 """
 
@@ -151,18 +151,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = stored(groups.drop("last").join(reps, "doc_id", "left_semi"))
     compact = full.select("doc_id", "n", "sketch").join(reps, "doc_id", "left_semi")
 
-    stars = shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = shared.where("first < doc_id").groupBy(F.col("first").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("entries"))
     near = stars.alias("p").join(compact.alias("x"), F.expr("p.a = x.doc_id")).join(compact.alias("y"), F.expr("p.b = y.doc_id")).where(_may_link("x", "y", percent))
+    best = stored(near.groupBy("p.b").agg(F.max(F.struct("p.entries", -F.col("p.a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b"))
     copies = full.join(classes.where("copies > 1"), ["n", "set_hash"]).where("doc_id > rep").select(F.col("rep").alias("a"), F.col("doc_id").alias("b"))
-    links = stored(_verified(near.select("p.a", "p.b"), docs, words, percent).unionByName(copies))
+    links = stored(_verified(best, docs, words, percent).unionByName(copies))
     groups = stored(connected_components(links))
 
     named = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("entry", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = named.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = named.join(mixed, "entry", "left_semi").join(compact, "doc_id")
     apart = rest.alias("x").join(rest.alias("y"), F.expr("x.entry = y.entry and x.doc_id < y.doc_id and x.component <> y.component") & _may_link("x", "y", percent))
-    tried = stars.select("a", "b")
-    late = apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    late = apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(best, ["a", "b"], "left_anti")
     more = stored(_verified(late, docs, words, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
