@@ -27,7 +27,9 @@ from quarry.llm.words import mix, sequence_hashes, texts, word_hashes
 from quarry.sources.tables import read_table
 
 SKETCH_LONGS = 16
-FEATURE_SCHEMA = "doc_id long, n long, set_hash binary, sketch array<long>, entries array<long>"
+#: Sets of at least this size also get a wide sketch, since they may differ in more places than the short one has.
+WIDE_SIZE, WIDE_LONGS = 1000, 256
+FEATURE_SCHEMA = "doc_id long, n long, set_hash binary, sketch array<long>, wide array<long>, entries array<long>"
 BAND_RATIO = 1.35
 
 
@@ -84,12 +86,12 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of 1024 hash values, whether an odd number of shingles has it.
+def parity_sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
+    """For each of ``64 * longs`` hash values, whether an odd number of shingles has it.
 
     Each shingle that only one of two sets holds changes one bit, so differing bits never exceed differing shingles.
     """
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    bits = np.bincount((shingles & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(bits.astype(bool), bitorder="little").view(np.int64)
 
 
@@ -100,9 +102,9 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for text in texts(batch):
                 s = shingle_set(text, words)
                 whole = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))]).tobytes() if len(s) else None
-                rows.append((len(s), whole, parity_sketch(s) if len(s) else None, index_entries(s, percent) if len(s) else None))
-            n, whole, sketch, entries = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))], ["doc_id", "n", "set_hash", "sketch", "entries"])
+                rows.append((len(s), whole, parity_sketch(s) if len(s) else None, parity_sketch(s, WIDE_LONGS) if len(s) >= WIDE_SIZE else None, index_entries(s, percent) if len(s) else None))
+            n, whole, sketch, wide, entries = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))], ["doc_id", "n", "set_hash", "sketch", "wide", "entries"])
 
     return docs.select("doc_id", "text").mapInArrow(find, FEATURE_SCHEMA)
 
@@ -110,7 +112,10 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or sketches rule out enough similarity."""
     differ = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
-    return differ * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+    places = F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    wide = F.coalesce(F.aggregate(places, F.lit(0), lambda total, x: total + x), F.lit(0))
+    allowed = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+    return (differ * (100 + percent) <= allowed) & (wide * (100 + percent) <= allowed)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -149,7 +154,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     same = Window.partitionBy("entry")
     groups = entries.select("doc_id", "entry", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first < last")
     shared = stored(groups.drop("last").join(reps, "doc_id", "left_semi"))
-    compact = full.select("doc_id", "n", "sketch").join(reps, "doc_id", "left_semi")
+    compact = full.select("doc_id", "n", "sketch", "wide").join(reps, "doc_id", "left_semi")
 
     stars = shared.where("first < doc_id").groupBy(F.col("first").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("entries"))
     near = stars.alias("p").join(compact.alias("x"), F.expr("p.a = x.doc_id")).join(compact.alias("y"), F.expr("p.b = y.doc_id")).where(_may_link("x", "y", percent))
