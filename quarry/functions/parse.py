@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, an optional fraction (a point and digits), an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def csv_fields(line: Column, names: Sequence[str]) -> tuple[list[Column], Column]:
@@ -34,11 +34,13 @@ def json_text_field(payload: Column, field: str = "text") -> Column:
     """The string value of a top-level field of a JSON object.
 
     Null for malformed or non-JSON payloads, non-object documents, and a field
-    that is absent, null or not a string.  JSON escapes are resolved.  Parsing
+    that is absent, null, repeated or not a string.  JSON escapes are resolved.  Parsing
     goes through Spark's VARIANT type, which keeps the JSON value types that a
     string schema would lose.
     """
-    doc = F.try_parse_json(payload)
+    # The parser stops after the first value.  Text that follows it breaks at least one of these two wrappings.
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"m":'), payload, F.lit("}"))).isNotNull()
+    doc = F.when(whole, F.try_parse_json(payload))
     value = F.variant_get(doc, f"$.{field}", "variant")
     is_string = F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
     return F.when(is_string, F.variant_get(doc, f"$.{field}", "string"))

@@ -29,9 +29,9 @@ def require_numeric(df: DataFrame, cols: Sequence[str]) -> None:
             raise TypeError(f"column {c!r} must be numeric, not {df.schema[c].dataType.simpleString()}")
 
 
-def complete_rows_filter(cols: Sequence[str]) -> SQLTransformer:
-    """A pipeline stage that drops rows with a null (or NaN) in any of ``cols``."""
-    checks = " AND ".join(f"`{c}` IS NOT NULL AND NOT isnan(`{c}`)" for c in cols)
+def complete_rows_filter(cols: Sequence[str], texts: Sequence[str] = ()) -> SQLTransformer:
+    """A pipeline stage that drops rows with a null or NaN in any of the numeric ``cols`` or a null in any of ``texts``."""
+    checks = " AND ".join([f"`{c}` IS NOT NULL AND NOT isnan(`{c}`)" for c in cols] + [f"`{c}` IS NOT NULL" for c in texts])
     return SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {checks}")
 
 
@@ -198,10 +198,11 @@ def fit_classifier_pipeline(
     """Drop incomplete rows, index and one-hot encode categories, assemble, fit logistic regression: one unit.
 
     Categories are numbered by their frequency in ``df`` (the training rows
-    only), so scoring never sees statistics of held-out rows.
+    only), so scoring never sees statistics of held-out rows.  Rows without a label are not fitted; the
+    fitted unit cleans by features alone and also scores rows that have no ``label`` column.
     """
-    clean = df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in categorical)) if categorical else df
-    stages = [complete_rows_filter([*numeric, label])]
+    clean = df.where(F.col(label).isNotNull())
+    stages = [complete_rows_filter(numeric, categorical)]
     features = list(numeric)
     if categorical:
         stages += [index_categories(categorical, handle_invalid=handle_invalid), one_hot([f"{c}_index" for c in categorical])]

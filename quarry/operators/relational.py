@@ -92,7 +92,7 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows present in both inputs, each once."""
-    return a.intersect(b)
+    return a.intersect(b.distinct())
 
 
 def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

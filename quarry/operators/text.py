@@ -11,6 +11,8 @@ tokens through one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +28,15 @@ def share_of_total(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "
     """Add ``out`` = ``col`` divided by its total, over the whole table or within each ``by`` group.
 
     The whole-table total is a scalar subquery (computed once, inlined as a
-    value); per-group totals use a window partitioned by the group keys.
+    value); per-group totals are summed map-side and joined, so a large group is not gathered in one task.
     """
     if by:
-        total = F.sum(col).over(Window.partitionBy(*by))
-    else:
-        total = df.select(F.sum(col)).scalar()
+        keys = [f"_of_{k}" for k in by]
+        totals = df.groupBy(*[F.col(k).alias(n) for k, n in zip(by, keys)]).agg(F.sum(col).alias("_total"))
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(by, keys)])
+        shares = df.join(totals, same).withColumn(out, F.try_divide(F.col(col).cast("double"), F.col("_total").cast("double")))
+        return shares.drop("_total", *keys)
+    total = df.select(F.sum(col)).scalar()
     return df.withColumn(out, F.try_divide(F.col(col).cast("double"), total.cast("double")))
 
 
@@ -184,4 +189,4 @@ def split_tokens(df: DataFrame, col: str, sep: str = " ", keep: Sequence[str] =
 
 def token_characters(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per character of each value of ``col``."""
-    return df.select(*_cols(keep), F.explode(characters(col)).alias("character"))
+    return df.select(*_cols(keep), F.explode(characters(col)).alias("character")).where(F.col("character") != "")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.relational import latest_per_key
+from quarry.operators.components import connected_components
+from quarry.operators.relational import intersect_distinct, latest_per_key
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -35,7 +36,16 @@ def pages_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     ids = graph.adjacency_vertices(lines).select("id")
     targets = graph.adjacency_edges(lines).select(F.col("dst").alias("id"))
-    return ids.intersect(targets)
+    return intersect_distinct(ids, targets)
+
+
+def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with the smallest id of its island, a group that no link leaves or enters, and the island's number of pages."""
+    lines = _lines(spark, data_dir)
+    found = connected_components(graph.adjacency_edges(lines).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    pages = graph.adjacency_vertices(lines, include_targets=True).select("id")
+    named = pages.join(found.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return named.join(named.groupBy("component").agg(F.count("*").alias("pages")), "component").select("id", "component", "pages")
 
 
 def pagerank_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -161,14 +161,20 @@ def passenger_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_survival_pipeline(train: DataFrame, handle_invalid: str = "error"):
     """Cleaning, category indexing, one-hot encoding, assembly and logistic regression, fitted as one unit."""
-    stages = [
-        ml.complete_rows_filter([c for c in PASSENGER_COLUMNS if c not in ("sex", "embarked")]),
-        ml.index_categories(["sex", "embarked"], handle_invalid=handle_invalid),
-        ml.one_hot(["sex_index", "embarked_index"]),
-    ]
-    features = ["pclass", "sex_index_vec", "embarked_index_vec", "age", "sibsp", "parch", "fare"]
-    clean = train.where(F.col("sex").isNotNull() & F.col("embarked").isNotNull())
-    return ml.fit_logistic(clean, features, "survived", pre_stages=stages)
+    return ml.fit_classifier_pipeline(train, ["sex", "embarked"], ["pclass", "age", "sibsp", "parch", "fare"], "survived", handle_invalid)
+
+
+def passenger_new_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Survival of new passengers, without an outcome column, by the stored model of the passengers with a known one.
+
+    New passengers with a missing feature, or a category that no known passenger has, are left out.
+    """
+    rows = read_table(spark, data_dir, "passengers")
+    is_known = F.coalesce(in_fraction(F.col("passenger_id"), 0.7), F.lit(False))
+    model_dir = model_dir or scratch_path(spark, "survival-model")
+    ml.save_model(fit_survival_pipeline(rows.where(is_known), "skip"), model_dir)
+    scored = ml.positive_probability(ml.load_model(model_dir).transform(rows.where(~is_known).drop("survived")))
+    return scored.select("passenger_id", "name", F.col("probability_1").alias("probability"), (F.col("probability_1") > 0.5).cast("int").alias("prediction"))
 
 
 def _binary_eval(scored: DataFrame, label: str) -> DataFrame:

@@ -51,14 +51,14 @@ def sliding_hashtag_counts(
     data_dir: str,
     state_dir: str | None = None,
     trigger: dict | None = None,
-    timeout: float = 900.0,
+    timeout: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hashtag counts in 20-second windows sliding by 10 seconds, computed as a stream."""
     state = state_dir or scratch_path(spark, "sliding-hashtags")
     counts = jobs.windowed_counts(_tag_stream(spark, data_dir, max_files_per_trigger), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
     q = jobs.start_change_log(counts, f"{state}/counts", f"{state}/checkpoints/counts", trigger)
-    jobs.run_stream(q, timeout)
+    jobs.drain(q, timeout)
     return jobs.current_counts(
         spark, f"{state}/counts", ["window_start", "tag"], "window_start timestamp, window_end timestamp, tag string, count bigint"
     ).select("window_start", "window_end", "tag", "count")
@@ -69,7 +69,7 @@ def trending_hashtags(
     data_dir: str,
     state_dir: str | None = None,
     trigger: dict | None = None,
-    timeout: float = 900.0,
+    timeout: float | None = None,
     table: str = "trending_hashtags",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -79,7 +79,7 @@ def trending_hashtags(
     log = jobs.start_change_log(counts, f"{state}/counts", f"{state}/checkpoints/counts", trigger)
     closed = jobs.windowed_counts(_tag_stream(spark, data_dir, max_files_per_trigger), "received_at", "tag", "20 seconds", "10 seconds", LATE_DELAY)
     pub = jobs.start_publisher(closed, "tag", table, f"{state}/published", f"{state}/checkpoints/published", 10, trigger)
-    jobs.run_stream([log, pub], timeout)
+    jobs.drain([log, pub], timeout)
     current = jobs.current_counts(
         spark, f"{state}/counts", ["window_start", "tag"], "window_start timestamp, window_end timestamp, tag string, count bigint"
     )
@@ -91,7 +91,7 @@ def stream_word_count(
     data_dir: str,
     state_dir: str | None = None,
     trigger: dict | None = None,
-    timeout: float = 900.0,
+    timeout: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Word counts (single-space pieces, case kept) per 10-second window of arrival time."""
@@ -100,7 +100,7 @@ def stream_word_count(
     words = msgs.select("received_at", F.explode(space_pieces("text")).alias("word"))
     counts = jobs.windowed_counts(words, "received_at", "word", "10 seconds", None, LATE_DELAY)
     q = jobs.start_change_log(counts, f"{state}/counts", f"{state}/checkpoints/counts", trigger)
-    jobs.run_stream(q, timeout)
+    jobs.drain(q, timeout)
     return jobs.current_counts(
         spark, f"{state}/counts", ["window_start", "word"], "window_start timestamp, window_end timestamp, word string, count bigint"
     ).select("window_start", "window_end", "word", "count")
@@ -119,7 +119,7 @@ def spend_feed_scoring(
     data_dir: str,
     state_dir: str | None = None,
     trigger: dict | None = None,
-    timeout: float = 900.0,
+    timeout: float | None = None,
     strict: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -132,7 +132,7 @@ def spend_feed_scoring(
     feed = jobs.read_parquet_stream(spark, table_path(data_dir, "spend_feed"), SPEND_FEED_SCHEMA, max_files_per_trigger)
     scored = score_spend_records(parse_spend_lines(feed), model)
     q = jobs.start_batch_files(scored, f"{state}/batches", f"{state}/checkpoints/batches", trigger, strict=strict)
-    jobs.run_stream(q, timeout)
+    jobs.drain(q, timeout)
     return read_scored_batches(spark, f"{state}/batches")
 
 

@@ -32,19 +32,22 @@ def read_lines(spark: SparkSession, path: str, *, whole_path_column: str | None
     return df
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV; the header names the columns and every column is a string."""
-    return spark.read.options(**_CSV_READ).csv(path)
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Headed CSV; the header names the columns and every column is a string.
+
+    In all CSV readers ``multi_line`` allows line breaks inside quotes; each file is then read by a single task.
+    """
+    return spark.read.options(**_CSV_READ, multiLine=multi_line).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Headed CSV with column types inferred from the values (an extra pass over the data)."""
-    return spark.read.options(**_CSV_READ).option("inferSchema", True).csv(path)
+    return spark.read.options(**_CSV_READ, multiLine=multi_line).option("inferSchema", True).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = False) -> DataFrame:
     """Headed CSV under a declared schema, applied by column position; the header line is skipped."""
-    return spark.read.schema(schema).options(**_CSV_READ).option("enforceSchema", True).option("multiLine", True).csv(path)
+    return spark.read.schema(schema).options(**_CSV_READ).option("enforceSchema", True).option("multiLine", multi_line).csv(path)
 
 
 def read_libsvm_dense(spark: SparkSession, path: str, num_features: int) -> DataFrame:

@@ -11,6 +11,8 @@ when the input ends, which append mode would withhold.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -110,17 +112,24 @@ def start_publisher(
 
     Runs the counts in append mode, so each batch holds only windows the
     watermark has closed, with final counts; empty batches publish nothing.
-    The table is rewritten in storage first, then the view points at it, so
-    readers polling ``SELECT * FROM global_temp.<table>`` see whole rankings.
+    Every attempt at a batch writes its ranking to a new folder, then the view points at it, so
+    readers polling ``SELECT * FROM global_temp.<table>`` see whole rankings.  After a restart the view shows the
+    newest ranking in storage at once.
     """
+    if _is_dir(counts.sparkSession, out_path):
+        kept = counts.sparkSession.read.parquet(out_path)
+        last = kept.select(F.max(F.struct("batch_id", "attempt")).alias("last")).first().last
+        if last:
+            newest = kept.where((F.col("batch_id") == last.batch_id) & (F.col("attempt") == last.attempt))
+            newest.drop("batch_id", "attempt").createOrReplaceGlobalTempView(table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         newest = batch.select(F.max("window_start")).scalar()
         top = top_per_window(batch.where(F.col("window_start") == newest), key, k)
-        target = os.path.join(out_path, f"batch_id={batch_id}")
-        top.write.mode("overwrite").parquet(target)
+        target = os.path.join(out_path, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}x")
+        top.write.parquet(target)
         batch.sparkSession.read.parquet(target).createOrReplaceGlobalTempView(table)
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -133,6 +142,8 @@ CSV_BATCH_OPTIONS = {
     "header": True,
     "escape": '"',
     "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
@@ -165,15 +176,20 @@ def start_batch_files(
     return writer.trigger(**_trigger_kwargs(trigger)).start()
 
 
-def run_stream(queries: StreamingQuery | Sequence[StreamingQuery], timeout: float = 900.0) -> None:
-    """Wait for the queries to finish or for ``timeout`` seconds, then stop any still running.
+def run_stream(queries: StreamingQuery | Sequence[StreamingQuery], timeout: float | None = None) -> bool:
+    """Wait until all queries have finished, or for ``timeout`` seconds in all, then stop any still running.
 
-    A failure inside a query is raised here.
+    Returns whether they finished, that is, whether their output covers the whole input.  A failure inside a query is raised here.
     """
     qs = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    deadline = None if timeout is None else time.monotonic() + timeout
+    finished = True
     try:
         for q in qs:
-            q.awaitTermination(timeout)
+            if deadline is None:
+                q.awaitTermination()
+            else:
+                finished &= q.awaitTermination(max(0.001, deadline - time.monotonic()))
     finally:
         for q in qs:
             if q.isActive:
@@ -182,6 +198,13 @@ def run_stream(queries: StreamingQuery | Sequence[StreamingQuery], timeout: floa
         err = q.exception()
         if err is not None:
             raise err
+    return finished
+
+
+def drain(queries: StreamingQuery | Sequence[StreamingQuery], timeout: float | None = None) -> None:
+    """Run the queries to the end of their input; a ``timeout`` that comes first is an error, since results would be incomplete."""
+    if not run_stream(queries, timeout):
+        raise TimeoutError(f"the stream had input left after {timeout} seconds; a restart with the same state continues it")
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None, mode: str = "append") -> StreamingQuery:

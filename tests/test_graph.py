@@ -87,3 +87,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same_as_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_link_components_on_a_small_graph(spark, scratch):
+    lines = ["10 9", "9 10 10", "7 7", "", "3 4", "5 4", "8"]
+    spark.createDataFrame([(x,) for x in lines], "value string").write.parquet(f"{scratch}/link_lines.parquet")
+    found = {tuple(r) for r in graph_jobs.link_components(spark, scratch).collect()}
+    assert found == {("10", "10", 2), ("9", "10", 2), ("7", "7", 1), ("8", "8", 1), *((x, "3", 3) for x in "345")}

@@ -144,3 +144,9 @@ def test_ship_residuals_match_report(spark, small_dir):
     report = ml_jobs.ship_crew_regression(spark, small_dir).first()
     assert len(res) == report.n_test
     assert report.test_rmse == pytest.approx(float(np.sqrt(np.mean(res**2))), rel=1e-9)
+
+
+def test_new_passengers_are_scored_without_an_outcome(spark, small_dir):
+    found = ml_jobs.passenger_new_scores(spark, small_dir).collect()
+    assert found
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in found)

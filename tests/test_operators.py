@@ -13,7 +13,7 @@ def test_split_tokens_keeps_empty_pieces_and_escapes(spark):
 
 def test_token_characters(spark):
     df = spark.createDataFrame([("ab",), ("",)], "v string")
-    assert [r.character for r in text.token_characters(df, "v").collect()] == ["a", "b", ""]
+    assert [r.character for r in text.token_characters(df, "v").collect()] == ["a", "b"]
 
 
 def test_item_and_map_expansion(spark):
@@ -58,7 +58,7 @@ def test_refit_and_score_keeps_columns(spark, small_dir):
 def test_classifier_pipeline_drops_incomplete_rows(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/passengers.parquet")
     model = ml.fit_classifier_pipeline(rows, ["sex", "embarked"], ["pclass", "age", "sibsp", "parch", "fare"], "survived")
-    results = ml.classification_results(model, rows.where("embarked IS NOT NULL"), "survived")
+    results = ml.classification_results(model, rows, "survived")
     complete = ml_jobs.passenger_complete_rows(spark, small_dir).count()
     assert results.count() == complete
 

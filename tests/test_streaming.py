@@ -110,3 +110,27 @@ def test_arrival_stamp_on_text_stream(spark, scratch):
     jobs.run_stream(q, 120)
     got = jobs.current_counts(spark, f"{scratch}/log", ["window_start", "word"], "window_start timestamp, window_end timestamp, word string, count bigint")
     assert sorted((r.word, r["count"]) for r in got.collect()) == [("a", 2), ("b", 2)]
+
+
+def test_a_time_limit_never_gives_a_partial_result(spark, feed_dir, scratch):
+    with pytest.raises(TimeoutError):
+        stream_jobs.sliding_hashtag_counts(spark, feed_dir, f"{scratch}/short", max_files_per_trigger=1, timeout=0.01)
+
+
+def test_published_ranking_is_there_after_a_restart(spark, feed_dir, scratch):
+    run = lambda: stream_jobs.trending_hashtags(spark, feed_dir, f"{scratch}/state", max_files_per_trigger=1, table="restarted")
+    run()
+    before = spark.table("global_temp.restarted").collect()
+    spark.catalog.dropGlobalTempView("restarted")
+    run()
+    assert sorted(spark.table("global_temp.restarted").collect()) == sorted(before)
+
+
+def test_malformed_input_is_rejected(spark):
+    from quarry.functions.parse import csv_fields, json_text_field
+
+    bad = ['{"text":"a"}xyz', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a","text":"b"}']  # corrupted on purpose
+    df = spark.createDataFrame([(x,) for x in [*bad, ' {"text":"a"} ']], "v string")
+    assert [r[0] for r in df.select(json_text_field(F.col("v"))).collect()] == [None] * len(bad) + ["a"]
+    lines = spark.createDataFrame([("1,2\r",), ("1,2\n",), ("1, 2",)], "v string")
+    assert [r.bad for r in lines.select(csv_fields(F.col("v"), ["a", "b"])[1]).collect()] == [True, True, False]
