@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored
+from quarry.operators.components import stored
 from quarry.llm.words import texts, word_hashes
 from quarry.sources.tables import read_table
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored, connected_components
+from quarry.operators.components import stored, connected_components
 from quarry.llm.words import mix, sequence_hashes, texts, word_hashes
 from quarry.sources.tables import read_table
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import stored
+from quarry.operators.components import stored
 from quarry.sources.tables import read_table
 
 #: (verdict, host and path) of the production filter.
