@@ -207,7 +207,7 @@ EVEN_LINE_NUMBERS_SQL = "SELECT doc_name, line_no, value FROM corpus_lines WHERE
 
 
 def page_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word report for every fetched page of ``pages`` (page_id, url, html), markup tokenized as text."""
+    """The word report per URL (fetches of one URL together) of ``pages`` (page_id, url, html), markup tokenized as text."""
     pages = read_table(spark, data_dir, "pages")
     return text.word_stats(pages, "html", case="lower", by=["url"])
 
