@@ -1,9 +1,9 @@
 """Shift-cipher key recovery over a corpus table, one key per group (for example per file).
 
 The search is one plan: letter frequencies give each group a trial order of
-the 26 keys, every distinct word is decoded under all 26 keys at once and
-matched against the dictionary with a join, and the first key in trial order
-that reaches the hit threshold wins.  Nothing is sampled and nothing passes
+the 26 keys, the dictionary is enciphered under all 26 keys and joined with
+the distinct words, and the first key in trial order that reaches the hit
+threshold wins.  So the corpus, which grows, is never expanded by key.  Nothing is sampled and nothing passes
 through the driver; the chosen keys are a small table joined back to the lines.
 """
 
@@ -105,24 +105,24 @@ def key_hits(
 ) -> DataFrame:
     """For each group and key 0-25: how many distinct upper-cased words decode to a dictionary entry.
 
-    Each distinct word is expanded to its 26 decodings (a fixed factor), which
-    are semi-joined with the distinct dictionary.  Groups with tokens get all
-    26 keys, zero hits included.
+    Only lower-case entries can match, since decoded words are compared in lower
+    case.  Groups with tokens get all 26 keys, zero hits included.
     """
     spellings = spellings if spellings is not None else token_counts(lines, col, by, pattern)
     words = spellings.select(*_cols(by), F.upper("token").alias("word")).distinct()
-    # Shifting forward by i is decoding with key (26 - i) mod 26.
-    shifted = words.select(*_cols(by), F.posexplode(all_shifts(F.col("word"))).alias("i", "s"))
-    trials = shifted.select(
-        *_cols(by), F.pmod(F.lit(26) - F.col("i"), F.lit(26)).cast("int").alias("key"), F.lower("s").alias("plain")
-    )
-    entries = (
-        dictionary.select(F.col(dict_col).alias("plain")).where(F.col("plain").isNotNull()).distinct()
-        .withColumn("__known", F.lit(1))
-    )
-    # Every word appears under all 26 keys, so a left join keeps zero-hit keys without a separate grid.
-    matched = trials.join(entries, "plain", "left")
-    return matched.groupBy(*by, "key").agg(F.count("__known").cast("long").alias("hits"))
+    entries = dictionary.select(F.col(dict_col).alias("plain")).where(F.lower(F.upper("plain")) == F.col("plain")).distinct()
+    enciphered = entries.select(F.posexplode(all_shifts(F.upper("plain"))).alias("key", "word"))
+    counts = words.join(enciphered, "word", "left").groupBy(*by, "key").agg(F.count(F.lit(1)).alias("hits"))
+    # At most 26 keys for each group, and a null key for words without any match.
+    found = counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "hits")))).alias("found"))
+    keyed = found.select(*_cols(by), "found", F.explode(_all_keys()).alias("key"))
+    return keyed.select(*_cols(by), "key", F.coalesce(F.try_element_at("found", F.col("key")), F.lit(0)).cast("long").alias("hits"))
+
+
+def stored_spellings(lines: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
+    """Spelling counts per group, written once to the checkpoint folder so that several steps share one tokenization."""
+    checkpoint_root(lines.sparkSession)
+    return token_counts(lines, col, by).checkpoint(eager=True)
 
 
 def select_key(candidates: DataFrame, hits: DataFrame, groups: DataFrame, by: Sequence[str], min_hits: int = 5) -> DataFrame:
@@ -144,26 +144,26 @@ def find_keys(
     profile: str = ENGLISH_PROFILE,
     min_hits: int = 5,
     supplied: DataFrame | None = None,
+    spellings: DataFrame | None = None,
+    hits: DataFrame | None = None,
 ) -> DataFrame:
     """The key search end to end: ``(by..., key, hits)`` for every group of ``lines``.
 
     ``supplied`` optionally gives ``(by..., key)`` for some groups; such a key is
     reduced modulo 26 and replaces the trial order, but must still reach the
-    hit threshold.
+    hit threshold.  ``spellings`` and ``hits`` can hand in what ``stored_spellings``
+    and ``key_hits`` gave for the same lines.
     """
     spark = lines.sparkSession
     groups = lines.select(*_cols(by)).distinct()
-    # The spelling counts feed both the letter ranks and the word list; writing them once to the
-    # checkpoint folder (far smaller than the lines) keeps the corpus from being tokenized twice.
-    checkpoint_root(spark)
-    spellings = token_counts(lines, col, by).checkpoint(eager=True)
+    spellings = spellings if spellings is not None else stored_spellings(lines, col, by)
     ranks = rank_letters(char_stats_from_counts(spellings, "upper", by, "letter"), by)
     alignment = align_by_rank(ranks, profile_table(spark, profile), by)
     candidates = candidate_keys(alignment, groups, by)
     if supplied is not None:
         given = supplied.select(*_cols(by), F.lit(1).alias("priority"), F.pmod(F.col("key"), F.lit(26)).cast("int").alias("key"))
         candidates = candidates.join(given.select(*_cols(by)), by, "left_anti").unionByName(given)
-    hits = key_hits(lines, col, dictionary, by, spellings=spellings)
+    hits = hits if hits is not None else key_hits(lines, col, dictionary, by, spellings=spellings)
     return select_key(candidates, hits, groups, by, min_hits)
 
 

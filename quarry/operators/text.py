@@ -70,7 +70,12 @@ def word_stats(
     df: DataFrame, col: str, case: str = "lower", by: Sequence[str] = (), pattern: str = TOKEN_PATTERN
 ) -> DataFrame:
     """Per case-folded word: occurrences, its distinct spellings (sorted, comma-joined), share of all tokens."""
-    return _fold_report(token_counts(df, col, by, pattern), "token", "word", case, by)
+    return word_stats_from_counts(token_counts(df, col, by, pattern), case, by)
+
+
+def word_stats_from_counts(spellings: DataFrame, case: str = "lower", by: Sequence[str] = ()) -> DataFrame:
+    """``word_stats`` from ``(by..., token, n)`` spelling counts."""
+    return _fold_report(spellings, "token", "word", case, by)
 
 
 def char_stats(
@@ -113,6 +118,12 @@ def corpus_totals(df: DataFrame, col: str, by: Sequence[str] = (), pattern: str
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 
 
+def corpus_totals_from_counts(spellings: DataFrame) -> DataFrame:
+    """``corpus_totals`` of the whole corpus from ``(token, n)`` spelling counts."""
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0)).cast("long")
+    return spellings.agg(total(F.col("n")).alias("total_tokens"), total(F.col("n") * F.length("token")).alias("total_chars"))
+
+
 def word_count(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """Case-sensitive count of single-space-separated pieces; the empty piece counts too."""
     return (

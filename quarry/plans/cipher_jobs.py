@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.cipher import ALPHABET, ENGLISH_PROFILE
 from quarry.functions.text import TOKEN_PATTERN
 from quarry.operators import cipher
+from quarry.operators.text import char_stats_from_counts
 from quarry.sources import files
 from quarry.sources.tables import read_table
 
@@ -89,9 +90,10 @@ def run_crack_job(
     key is -1 are listed in that table instead of failing the job.  Returns the
     chosen keys as read back from storage.
     """
-    report = cipher.letter_report(lines, "value", BY)
+    spellings = cipher.stored_spellings(lines, "value", BY)
+    report = char_stats_from_counts(spellings, "upper", BY, "letter")
     files.write_frequency_csv(report, f"{out_dir}/letter_reports", key="letter", partition_by=BY, mode=mode)
-    keys = cipher.find_keys(lines, "value", dictionary, BY, supplied=supplied)
+    keys = cipher.find_keys(lines, "value", dictionary, BY, supplied=supplied, spellings=spellings)
     keys.write.mode(mode).parquet(f"{out_dir}/keys")
     keys = spark.read.parquet(f"{out_dir}/keys")
     decoded = lines.join(keys.where(F.col("key") >= 0).select("doc_name", "key"), BY)
@@ -176,8 +178,10 @@ FROM corpus_lines
 def cipher_failed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose key search found no key, with the key that came closest and its dictionary hits."""
     lines = _cipher(spark, data_dir)
-    keys = cipher.find_keys(lines, "value", _dictionary(spark, data_dir), BY)
-    hits = cipher.key_hits(lines, "value", _dictionary(spark, data_dir), BY)
+    dictionary = _dictionary(spark, data_dir)
+    spellings = cipher.stored_spellings(lines, "value", BY)
+    hits = cipher.key_hits(lines, "value", dictionary, BY, spellings=spellings).checkpoint()
+    keys = cipher.find_keys(lines, "value", dictionary, BY, spellings=spellings, hits=hits)
     best = hits.groupBy("doc_name").agg(
         F.max_by(F.struct("key", "hits"), F.struct(F.col("hits"), -F.col("key"))).alias("b")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import in_fraction
 from quarry.functions.text import TOKEN_PATTERN, strip_whitespace
 from quarry.operators import relational, text
+from quarry.session import checkpoint_root
 from quarry.sources import files
 from quarry.sources.tables import read_table
 
@@ -106,15 +107,17 @@ def write_word_reports(spark: SparkSession, lines: DataFrame, out_dir: str, col:
     """The whole word-statistics job: word and character reports as CSV and JSON, plus corpus totals.
 
     ``lines`` is any table of text lines, for example ``read_lines`` over a
-    folder of text files.  Returns the totals row.
+    folder of text files; they are tokenized once.  Returns the totals row.
     """
-    words = text.word_stats(lines, col)
-    chars = text.char_stats(lines, col)
+    checkpoint_root(spark)
+    spellings = text.token_counts(lines, col).checkpoint()
+    words = text.word_stats_from_counts(spellings)
+    chars = text.char_stats_from_counts(spellings)
     files.write_frequency_csv(words, f"{out_dir}/words_csv", key="word", mode=mode)
     files.write_frequency_csv(chars, f"{out_dir}/letters_csv", key="letter", mode=mode)
     files.write_frequency_json(words, f"{out_dir}/words_json", key="word", mode=mode)
     files.write_frequency_json(chars, f"{out_dir}/letters_json", key="letter", mode=mode)
-    totals = text.corpus_totals(lines, col)
+    totals = text.corpus_totals_from_counts(spellings)
     totals.write.mode(mode).json(f"{out_dir}/totals_json")
     return spark.read.schema("total_tokens bigint, total_chars bigint").json(f"{out_dir}/totals_json")
 

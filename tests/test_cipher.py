@@ -65,6 +65,15 @@ def test_no_hits_gives_minus_one_and_null_text(spark):
     assert rows["empty"].key == -1
 
 
+def test_key_hits_count_distinct_words_for_every_key(spark):
+    df = spark.createDataFrame([("a", 1, "Dog dog DOG eph-1 x"), ("b", 1, "12"), ("c", 1, "..."), (None, 1, "cat")], LINES)
+    dictionary = spark.createDataFrame([("dog",), ("dog",), ("Cat",), ("cat",), ("straße",), ("dog-1",), (None,)], "word string")
+    hits = cipher.key_hits(df, "value", dictionary, ["doc_name"]).collect()
+    assert sorted((str(r.doc_name), r.key) for r in hits) == sorted((d, k) for d in ("a", "b", "None") for k in range(26))
+    # "eph-1" is "dog-1" moved forward by one.
+    assert {(r.doc_name, r.key): r.hits for r in hits if r.hits} == {("a", 0): 1, ("a", 1): 1, (None, 0): 1}
+
+
 def test_supplied_key_is_validated_and_reduced(spark):
     enc = _enciphered(spark, {"a": 3, "b": 5})
     dictionary = spark.createDataFrame([(w,) for w in DICTIONARY], "word string")
