@@ -10,6 +10,7 @@ executors, and lets a stopped job resume from its last completed round.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -17,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.files import file_system
+
 
 def adjacency_fields(lines: DataFrame, col: str = "value") -> DataFrame:
     """Non-empty space-separated fields of each line; lines without fields are dropped."""
@@ -56,15 +59,9 @@ def out_weighted_edges(edges: DataFrame) -> DataFrame:
     return edges.join(out, "src").select("src", "dst", "out")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _committed_attempt(spark: SparkSession, state_dir: str, t: int) -> str | None:
     """A fully written attempt folder of round ``t`` (one with a _SUCCESS marker), or None."""
-    fs, round_dir = _fs(spark, _round_dir(state_dir, t))
+    fs, round_dir = file_system(spark, _round_dir(state_dir, t))
     if not fs.exists(round_dir):
         return None
     for status in fs.listStatus(round_dir):
@@ -83,6 +80,17 @@ def _new_attempt(state_dir: str, t: int) -> str:
     return os.path.join(_round_dir(state_dir, t), f"attempt-{uuid.uuid4().hex}")
 
 
+def _claim_state(spark: SparkSession, state_dir: str, digest: str) -> None:
+    """Mark ``state_dir`` as holding rounds for this input; raise ValueError if it holds those of another."""
+    fs, folder = file_system(spark, state_dir)
+    marks = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    marks = [m for m in marks if m.startswith("input-")]
+    if not marks:
+        fs.create(file_system(spark, os.path.join(state_dir, f"input-{digest}"))[1]).close()
+    elif marks != [f"input-{digest}"]:
+        raise ValueError(f"{state_dir} holds rounds of other links or settings; use another folder")
+
+
 def damped_rank_rounds(
     vertices: DataFrame,
     weighted_edges: DataFrame,
@@ -100,8 +108,9 @@ def damped_rank_rounds(
     that are not vertices is lost; a vertex without in-edges gets 1 - d.
     Every round is written to a new folder under ``state_dir``; a stopped
     run is resumed after its last committed round, and nothing already in
-    ``state_dir`` is overwritten or removed.  Returns the whole history
-    ``(id, iteration, rank)`` read back from storage.
+    ``state_dir`` is overwritten or removed.  State of other links, vertices,
+    ``start`` or ``damping`` is refused with a ValueError.  Returns the whole
+    history ``(id, iteration, rank)`` read back from storage.
     """
     spark = vertices.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -111,13 +120,18 @@ def damped_rank_rounds(
     )
     done: list[str] = []
     try:
+        marks = verts.select(F.lit(1).alias("vertex"), F.xxhash64("id").alias("mark")).unionAll(
+            weights.select(F.lit(0), F.xxhash64("src", "dst", "out"))
+        )
+        size = marks.agg(F.coalesce(F.sum("vertex"), F.lit(0)), F.count("*"), F.sum(F.col("mark").cast("decimal(38,0)"))).first()
+        _claim_state(spark, state_dir, hashlib.sha256(repr((*size, str(start), damping)).encode()).hexdigest()[:32])
         for t in range(rounds + 1):
             attempt = _committed_attempt(spark, state_dir, t)
             if attempt is None:
                 break
             done.append(attempt)
         if not done:
-            init = start if start is not None else F.lit(1.0) / F.lit(verts.count())
+            init = start if start is not None else F.lit(1.0) / F.lit(size[0])
             init = init if isinstance(init, Column) else F.lit(float(init))
             path = _new_attempt(state_dir, 0)
             verts.select("id", init.cast("double").alias("rank"), F.lit(0).cast("long").alias("iteration")).write.parquet(path)

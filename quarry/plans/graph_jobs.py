@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from quarry.operators import graph
 from quarry.operators.components import connected_components
 from quarry.operators.relational import intersect_distinct, latest_per_key
 from quarry.session import scratch_path
+from quarry.sources.files import move_folder, path_exists
 from quarry.sources.tables import read_table
 
 
@@ -80,14 +83,19 @@ def edge_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.edge_contributions(graph.adjacency_edges(lines), last)
 
 
-def run_pagerank_job(spark: SparkSession, lines: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
-    """The whole ranking job: resumable rounds kept under ``out_dir/state``, history written as CSV per round.
+def run_pagerank_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """The whole ranking job: resumable rounds kept under ``out_dir/state``, history as CSV per round in ``out_dir/history_csv``.
 
     Running it again with the same ``out_dir`` after a stop resumes from the
-    last completed round and gives the same result.
+    last completed round and gives the same result; after a finished run it
+    changes nothing.  Other links in the same ``out_dir`` are refused.  The CSV
+    files get their final name only when all are written.
     """
     history = graph.pagerank_history(graph.adjacency_vertices(lines), graph.adjacency_edges(lines), f"{out_dir}/state")
-    history.write.mode(mode).partitionBy("iteration").option("header", True).csv(f"{out_dir}/history_csv")
+    if not path_exists(spark, f"{out_dir}/history_csv"):
+        attempt = f"{out_dir}/unfinished/history-{uuid.uuid4().hex}"
+        history.write.partitionBy("iteration").option("header", True).csv(attempt)
+        move_folder(spark, attempt, f"{out_dir}/history_csv")
     return history
 
 

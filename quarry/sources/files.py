@@ -20,6 +20,24 @@ from pyspark.sql.types import StructType
 _CSV_READ = {"header": True, "escape": '"', "nullValue": "\u0000"}
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` in its form."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = file_system(spark, path)
+    return fs.exists(jpath)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name."""
+    fs, jpath = file_system(spark, source)
+    if not fs.rename(jpath, file_system(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def read_lines(spark: SparkSession, path: str, *, whole_path_column: str | None = None) -> DataFrame:
     """One row per text line (column ``value``); blank lines are kept.
 

@@ -54,6 +54,30 @@ def test_resume_after_stop_gives_same_result(spark, scratch):
     assert os.path.isdir(stale)
 
 
+def test_state_of_other_links_is_refused(spark, scratch):
+    df, other = lines(spark, GOLDEN), lines(spark, ["1 2", "2 1"])
+    graph.pagerank_history(graph.adjacency_vertices(df), graph.adjacency_edges(df), scratch, iterations=1).count()
+    with pytest.raises(ValueError, match="other links"):
+        graph.pagerank_history(graph.adjacency_vertices(other), graph.adjacency_edges(other), scratch, iterations=1)
+    with pytest.raises(ValueError, match="other links"):
+        graph.pagerank_history(graph.adjacency_vertices(df), graph.adjacency_edges(df), scratch, damping=0.5, iterations=1)
+
+
+def test_rank_job_finishes_after_a_stop_while_files_are_written(spark, scratch, monkeypatch):
+    df = lines(spark, GOLDEN)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(graph_jobs, "move_folder", stop)
+        graph_jobs.run_pagerank_job(spark, df, scratch)
+    assert not os.path.exists(f"{scratch}/history_csv")
+    for _ in range(2):
+        graph_jobs.run_pagerank_job(spark, df, scratch)
+        assert spark.read.option("header", True).csv(f"{scratch}/history_csv").count() == 30 * 5
+
+
 def test_odd_graph_shapes(spark, scratch):
     # Blank lines, double spaces, a self-link, a repeated target, a target-only id and a page without in-links.
     df = lines(spark, ["", "a  b b", "b a ", "c c x", "d a", "   ", "a b b"])
