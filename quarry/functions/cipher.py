@@ -54,8 +54,3 @@ def encode(text: Column, key: Column | int) -> Column:
 def decode(text: Column, key: Column | int) -> Column:
     """Upper-case, then shift back by ``key``: the inverse of ``encode`` up to case."""
     return shift_letters(F.upper(text), -_key(key))
-
-
-def letter_code(letter: Column) -> Column:
-    """Code point of a one-letter string."""
-    return F.ascii(letter)
