@@ -1,142 +1,165 @@
 """Selection scores from two language models: cross-entropy under a target model minus that under a background model.
 
 Both are interpolated bigram models over one vocabulary, counted over all documents: the target model over chosen documents, the
-background model over the rest.  A word or word pair enters the models if its share of the corpus reaches a cutoff.  As shares
-add up to one, this bounds the size of the tables that go to every task, however large the corpus.  Other words count as
-one unknown word, other pairs are estimated from their second word.
+background model over the rest.  Every word and word pair that occurs at least twice in the corpus has losses of its own.  Words that
+occur once count as one unknown word, and pairs that occur once are estimated from their second word.
+
+The models grow with the corpus, so no task holds them whole.  Documents are numbered in blocks of about two million words.  Each block
+sends its different words and pairs with their counts to the ranges of hashes to which they belong, where they are added up, and gets the sums
+for its own words and pairs back.  A frequent word thus travels once for each block and not once for each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.words import mix, texts, word_hashes
 from quarry.operators.components import stored
-from quarry.llm.words import texts, word_hashes
 from quarry.sources.tables import read_table
 
-COUNTS = "key long, target long, background long"
-
-
-def _grouped(keys: list[np.ndarray], flags: list[bool]) -> pa.RecordBatch:
-    """How often each key occurs in target and in background texts."""
-    merged = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-    unique, inverse = np.unique(merged, return_inverse=True)
-    chosen = np.repeat(np.array(flags, bool), [len(x) for x in keys])
-    both = np.bincount(inverse, minlength=len(unique)), np.bincount(inverse[chosen], minlength=len(unique))
-    return pa.record_batch([unique, both[1].astype(np.int64), (both[0] - both[1]).astype(np.int64)], ["key", "target", "background"])
-
-
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """Sums of the keys that ``keys_of`` finds in each text, by model; combined within each task before the shuffle."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, flags, size = [], [], 0
-        for batch in batches:
-            for text, chosen in zip(texts(batch), batch.column("target").to_pylist(), strict=True):
-                keys.append(keys_of(text))
-                flags.append(bool(chosen))
-                size += len(keys[-1])
-                if size > 4_000_000:
-                    yield _grouped(keys, flags)
-                    keys, flags, size = [], [], 0
-        yield _grouped(keys, flags)
-
-    return docs.select("text", "target").mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
+BLOCK_WORDS = 1 << 21
+#: Fewest ranges of hashes, and the words of the corpus from which on there are more.
+LEAST_RANGES, RANGE_WORDS = 512, 1 << 23
+LEAST_COUNT = 2
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+BLOCKS = "block long, doc_id array<long>, target array<boolean>, sizes array<long>, words binary, places binary, in_target long, in_background long"
+COUNTS = "block long, part long, keys binary, target binary, background binary"
+SUMS = "block long, part long, sums binary, n_words long, in_target long, in_background long"
+LOSSES = "doc_id long, n_words long, target double, background double"
 
-def _frequent(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in order and their counts ``(2, n)``, for keys that occur at least ``least`` times."""
-    table = counts.where(F.col("target") + F.col("background") >= max(2, least)).orderBy("key").toArrow()
-    return table.column("key").to_numpy(), np.array([table.column("target").to_numpy(), table.column("background").to_numpy()], np.float64)
 
+def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+    fields = [x.split() for x in schema.split(", ")]
+    return pa.record_batch([pa.array([row[k] for row in rows], kinds[kind]) for k, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
-@dataclass
-class LanguageModels:
-    """``words`` are the hashes of the vocabulary; ``single`` and ``pair`` hold a loss for each model."""
 
-    words: np.ndarray
-    single: np.ndarray
-    pairs: np.ndarray
-    pair: np.ndarray
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    def places(self, text: bytes) -> np.ndarray:
-        """Vocabulary numbers of a text's words; unknown words get the last."""
-        return _places(self.words, text)
 
-    def losses(self, text: bytes) -> tuple[int, float, float]:
-        """Number of words, and the sum of their losses under the target and the background model."""
-        at = self.places(text)
-        if not len(at):
-            return 0, 0.0, 0.0
-        loss = self.single[:, at]
-        if len(self.pairs) and len(at) > 1:
-            keys = _pair_keys(at, len(self.words))
-            found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            known = self.pairs[found] == keys
-            loss[:, 1:][:, known] = self.pair[:, found[known]]
-        return len(at), *loss.sum(1).tolist()
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks: the hashes of the different words, frequent ones first, and each word's place among them."""
 
+    def block(number: int, ids: list, flags: list[bool], found: list[np.ndarray]) -> pa.RecordBatch:
+        sizes = np.array([len(x) for x in found], np.int64)
+        words, inverse, uses = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        order = np.argsort(-uses, kind="stable")
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words), dtype=np.int32)
+        places = rank[inverse].view(np.uint8).reshape(-1, 4).T.tobytes()  # by byte, as the high ones are mostly zero and pack well
+        chosen = int(sizes[np.array(flags, bool)].sum())
+        return _batch(BLOCKS, [(number, ids, flags, sizes.tolist(), words[order].tobytes(), places, chosen, int(sizes.sum()) - chosen)])
 
-def _places(words: np.ndarray, text: bytes) -> np.ndarray:
-    own = word_hashes(text, fold=True).view(np.int64)
-    if not len(words):
-        return np.zeros(len(own), np.int64)
-    found = np.minimum(np.searchsorted(words, own), len(words) - 1)
-    return np.where(words[found] == own, found, len(words))
-
-
-def _pair_keys(places: np.ndarray, unknown: int) -> np.ndarray:
-    return places[:-1] * (unknown + 1) + places[1:]
-
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, size = TaskContext.get().partitionId() << 32, 0
+        ids, flags, found = [], [], []
+        for batch in batches:
+            for doc_id, text, chosen in zip(batch.column("doc_id").to_pylist(), texts(batch), batch.column("target").to_pylist(), strict=True):
+                ids.append(doc_id)
+                flags.append(bool(chosen))
+                found.append(word_hashes(text, fold=True))
+                size += len(found[-1]) + 1
+                if size >= BLOCK_WORDS:
+                    yield block(number, ids, flags, found)
+                    number, size, ids, flags, found = number + 1, 0, [], [], []
+        if ids:
+            yield block(number, ids, flags, found)
 
-def fit_language_models(docs: DataFrame, word_share: float = 1e-5, pair_share: float = 1e-6, backoff: float = 0.3) -> LanguageModels:
-    """Count both models over every row of ``docs(text, target)``; null ``target`` counts as background.
+    return docs.select("doc_id", "text", "target").mapInArrow(encode, BLOCKS)
 
-    Words and pairs need ``word_share`` and ``pair_share`` of the corpus, so at most one by that share of them are kept.
-    """
-    counts = stored(_counted(docs, lambda text: word_hashes(text, fold=True).view(np.int64)))
-    totals = np.array([x or 0 for x in counts.agg(F.sum("target"), F.sum("background")).first()], np.float64)
-    words, single = _frequent(counts, word_share * totals.sum())
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    pairs, pair = _frequent(_counted(docs, lambda text: _pair_keys(_places(shared.value, text), len(shared.value))), pair_share * totals.sum())
-    return language_models(words, single, pairs, pair, totals, backoff)
 
+class _Block:
+    """The words and pairs of a block; ``order`` sorts their keys, which are even for words and odd for pairs."""
 
-def language_models(words: np.ndarray, single: np.ndarray, pairs: np.ndarray, pair: np.ndarray, totals: np.ndarray, backoff: float) -> LanguageModels:
-    """Losses in nats from the counts of words and pairs; the unknown word gets what the vocabulary leaves of ``totals``."""
-    uses = np.concatenate([single, (totals - single.sum(1))[:, None]], axis=1)
-    rates = (uses + 0.5) / (uses + 0.5).sum(1, keepdims=True)
-    before, after = np.divmod(pairs, len(words) + 1)
-    joint = (1 - backoff) * pair / np.maximum(uses[:, before], 1) + backoff * rates[:, after]
-    return LanguageModels(words, -np.log(rates), pairs, -np.log(joint))
+    def __init__(self, sizes: list[int], words: bytes, places: bytes):
+        self.words = np.frombuffer(words, np.uint64)
+        self.places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0].astype(np.int64)
+        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.second = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1
+        pairs, self.pair = np.unique(self.places[self.second - 1] * len(self.words) + self.places[self.second], return_inverse=True)
+        self.before, self.after = np.divmod(pairs, max(1, len(self.words)))
+        keys = np.concatenate([self.words & ~np.uint64(1), mix(self.words[self.before] * _ODD + self.words[self.after]) | np.uint64(1)])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
 
 
-def score_documents(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``(doc_id, n_words, target_loss, background_loss, score)`` per row; losses are means per word and ``score`` is their difference.
+def _counts(blocks: DataFrame, bits: int) -> DataFrame:
+    """How often each block has its words and pairs in target and in background texts, cut into ``2**bits`` ranges of keys."""
 
-    The lower the score, the closer a text is to the target documents.  Null, empty and blank texts have no words and null losses.
-    Repeated rows score alike; further columns are ignored; an empty table gives no rows.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([shared.value.losses(x) for x in texts(batch)]).reshape(-1, 3)
-            yield pa.record_batch([batch.column("doc_id"), found[:, 0].astype(np.int64), found[:, 1].copy(), found[:, 2].copy()], ["doc_id", "n_words", "target", "background"])
-
-    sums = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, n_words long, target double, background double")
+            for row in batch.to_pylist():
+                own = _Block(row["sizes"], row["words"], row["places"])
+                chosen = np.array(row["target"], bool)[own.doc]
+                uses = []
+                for flag in (True, False):
+                    use = chosen == flag
+                    both = np.bincount(own.places[use], minlength=len(own.words)), np.bincount(own.pair[use[own.second]], minlength=len(own.before))
+                    uses.append(np.concatenate(both)[own.order].astype(np.uint32))
+                parts = (own.keys >> np.uint64(64 - bits)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+                yield _batch(COUNTS, [(row["block"], int(parts[a]), own.keys[a:b].tobytes(), uses[0][a:b].tobytes(), uses[1][a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False) if a < b])
+
+    return blocks.select("block", "target", "sizes", "words", "places").mapInArrow(count, COUNTS)
+
+
+def _added(group: pa.Table) -> pa.Table:
+    """For one range of keys, what every block gets back: the sums of its keys, or 0 for those below the least count."""
+    unique, inverse = np.unique(_joined(group["keys"], np.uint64), return_inverse=True)
+    sums = np.array([np.bincount(inverse, _joined(group[x], np.uint32), len(unique)) for x in ("target", "background")]).astype(np.int64)
+    sums[:, sums.sum(0) < LEAST_COUNT] = 0
+    words = sums[:, (unique & np.uint64(1) == 0) & sums.any(0)]
+    ends = np.cumsum([len(x) // 8 for x in group["keys"].to_pylist()]).tolist()
+    total = [words.shape[1], *words.sum(1).tolist()]
+    rows = zip(group["block"].to_pylist(), group["part"].to_pylist(), [0, *ends[:-1]], ends, strict=True)
+    return pa.Table.from_batches([_batch(SUMS, [(block, part, sums[:, inverse[a:b]].T.tobytes(), *(total if a == 0 else (0, 0, 0))) for block, part, a, b in rows])])
+
+
+def selection_scores(docs: DataFrame, backoff: float = 0.3) -> DataFrame:
+    """``(doc_id, n_words, target_loss, background_loss, score)`` per row of ``docs(doc_id, text, target)``.
+
+    Losses are means per word in nats, and ``score`` is their difference: the lower it is, the closer a text is to the target documents.
+    Null ``target`` counts as background.  Null, empty and blank texts have no words and null losses.  Repeated rows are all
+    counted and score alike; further columns are ignored; an empty table gives no rows.
+    """
+    blocks = stored(_blocks(docs))
+    totals = np.array([x or 0 for x in blocks.agg(F.sum("in_target"), F.sum("in_background")).first()], np.float64)
+    bits = max(LEAST_RANGES, int(totals.sum()) // RANGE_WORDS).bit_length() - 1
+    sums = stored(_counts(blocks, bits).groupBy("part").applyInArrow(_added, SUMS))
+    n_words, *known = (x or 0 for x in sums.agg(F.sum("n_words"), F.sum("in_target"), F.sum("in_background")).first())
+    unknown = totals - known
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        out = []
+        for row in block.to_pylist():
+            own = _Block(row["sizes"], row["words"], row["places"])
+            uses = np.empty((len(own.keys), 2))
+            uses[own.order] = _joined(sums.sort_by("part")["sums"], np.int64).reshape(-1, 2)
+            single, pair = uses[: len(own.words)], uses[len(own.words) :]
+            rates = (np.where(single.any(1)[:, None], single, unknown) + 0.5) / (totals + 0.5 * (n_words + 1))
+            joint = (1 - backoff) * pair / np.maximum(single[own.before], 1) + backoff * rates[own.after]
+            joint = np.where(pair.any(1)[:, None], joint, rates[own.after])
+            loss = -np.log(rates)[own.places]
+            loss[own.second] = -np.log(joint)[own.pair]
+            found = [np.bincount(own.doc, loss[:, k], len(row["sizes"])).tolist() for k in (0, 1)]
+            out.append(_batch(LOSSES, list(zip(row["doc_id"], row["sizes"], *found, strict=True))))
+        return pa.Table.from_batches(out)
+
+    own = blocks.select("block", "doc_id", "sizes", "words", "places").groupBy("block")
+    losses = own.cogroup(sums.select("block", "part", "sums").groupBy("block")).applyInArrow(score, LOSSES)
     mean = lambda column: F.when(F.col("n_words") > 0, F.col(column) / F.col("n_words"))
-    return sums.select("doc_id", "n_words", mean("target").alias("target_loss"), mean("background").alias("background_loss"), (mean("target") - mean("background")).alias("score"))
+    return losses.select("doc_id", "n_words", mean("target").alias("target_loss"), mean("background").alias("background_loss"), (mean("target") - mean("background")).alias("score"))
 
 
 def document_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer every document is to those labelled as good quality than to all others."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    return score_documents(docs, fit_language_models(docs.join(good, "doc_id", "left")))
+    return selection_scores(docs.join(good, "doc_id", "left"))

@@ -1,9 +1,11 @@
 """Corpus operators against brute-force versions, on small tables built here (all texts are made up for the test)."""
 
 import itertools
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quarry.llm.decontamination import benchmark_leaks
-from quarry.llm.language_scoring import fit_language_models, score_documents
+from quarry.llm.language_scoring import selection_scores
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.personal_data import personal_spans, redact, strict_spans
@@ -197,12 +199,38 @@ def test_scores_prefer_target_texts(spark):
     draw = random.Random(6)
     rows = [(k, " ".join(words(draw, 100, 50 if k % 2 else 500)), bool(k % 2)) for k in range(60)] + [(98, None, None), (99, " ", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
-    found = {x.doc_id: x for x in score_documents(docs, fit_language_models(docs)).collect()}
+    found = {x.doc_id: x for x in selection_scores(docs).collect()}
     assert max(found[k].score for k in range(1, 60, 2)) < min(found[k].score for k in range(0, 60, 2))
     assert found[98].score is None
     assert found[99].n_words == 0
 
 
+def test_scores_use_every_word_and_pair_that_occurs_twice(spark):
+    draw = random.Random(8)
+    rows = [(k, " ".join(words(draw, 10_000)), k % 3 == 0) for k in range(36)]
+    rows += [(100, "rare pair here w1", True), (101, "w2 rare pair once", False), (102, "w2 rare pair once", None)]
+    uses, pairs = (Counter(), Counter()), (Counter(), Counter())
+    for _, text, chosen in rows:
+        w = text.split()
+        uses[not chosen].update(w)
+        pairs[not chosen].update(itertools.pairwise(w))
+    kept = {w for w, n in (uses[0] + uses[1]).items() if n > 1}
+    totals = [sum(x.values()) for x in uses]
+
+    def loss(text, k):
+        w = text.split()
+        rate = lambda x: ((uses[k][x] if x in kept else sum(n for y, n in uses[k].items() if y not in kept)) + 0.5) / (totals[k] + 0.5 * (len(kept) + 1))
+        joint = lambda a, b: 0.7 * pairs[k][a, b] / max(uses[k][a], 1) + 0.3 * rate(b) if pairs[0][a, b] + pairs[1][a, b] > 1 else rate(b)
+        return -(math.log(rate(w[0])) + sum(math.log(joint(a, b)) for a, b in itertools.pairwise(w))) / len(w)
+
+    found = {x.doc_id: x for x in selection_scores(spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(5)).collect()}
+    assert len(found) == len(rows)
+    for doc_id, text, _ in rows[-3:]:
+        assert found[doc_id].target_loss == pytest.approx(loss(text, 0))
+        assert found[doc_id].background_loss == pytest.approx(loss(text, 1))
+    assert found[101].score == found[102].score
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicate_groups(none).count() == 0
@@ -210,7 +238,7 @@ def test_empty_tables(spark, docs):
     assert token_table(spark, none, VOCABULARY_FILE, ["doc_id"]).count() == 0
     assert mix_sources(none).count() == 0
     assert personal_spans(none).count() == 0
-    assert score_documents(none, fit_language_models(none.selectExpr("text", "true target"))).count() == 0
+    assert selection_scores(none.selectExpr("doc_id", "text", "true target")).count() == 0
 
 
 def test_pipeline_keeps_clean_documents(spark, docs, rows, tmp_path):
