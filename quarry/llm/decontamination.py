@@ -30,16 +30,35 @@ AGREEING = 0.6
 
 
 def edit_fit(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest word edits that turn ``item`` into a part of ``text``, and where that part ends."""
+    """Fewest word edits that turn ``item`` into a part of ``text``, and where that part ends.
+
+    Of several equally close parts it is one in the middle, so that a search of what lies before and after it halves the text.
+    """
     at = np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)
     for k, word in enumerate(item):
         below = np.minimum(row + 1, np.concatenate([[k + 1], row[:-1] + (text != word)]))
         row = np.minimum.accumulate(below - at) + at
-    end = int(row.argmin())
+    ends = np.flatnonzero(row == row.min())
+    end = int(ends[np.searchsorted(ends, ends[len(ends) // 2] - len(item) // 2)])  # the first end of that part
     return int(row[end]), end
 
 
+def passages(item: np.ndarray, text: np.ndarray, most: int) -> Iterator[tuple[int, int, int]]:
+    """``(start, words, edits)`` of separate parts of ``text`` within ``most`` edits of ``item``, until none is left."""
+    parts = [(0, len(text))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < max(1, len(item) - most):
+            continue
+        edits, end = edit_fit(item, text[low:high])
+        if edits <= most:
+            end += low
+            _, length = edit_fit(item[::-1], text[max(low, end - len(item) - most) : end][::-1])
+            yield end - length, length, edits
+            parts += [(low, end - length), (end, high)]
+
+
 class BenchmarkIndex:
     """Keys of sampled random walks over the items of one block of a benchmark; all texts come lower-cased."""
 
@@ -118,17 +137,15 @@ class BenchmarkIndex:
     def _verify(self, k: int, words: np.ndarray, slots: np.ndarray, starts: list[int]) -> Iterator[tuple[int, int, int, int]]:
         item_id, item = self.items[k]
         spare = self.edits(len(item))
-        groups = np.split(np.array(starts), np.flatnonzero(np.diff(starts) > len(item)) + 1)
+        margin = spare + len(item) // 4
+        groups = np.split(np.array(starts), np.flatnonzero(np.diff(starts) > len(item) + 2 * margin) + 1)  # their regions don't overlap
         for group in groups:
-            low = max(0, int(group[0]) - spare - len(item) // 4)
-            high = int(group[-1]) + len(item) + spare + len(item) // 4
+            low = max(0, int(group[0]) - margin)
+            high = int(group[-1]) + len(item) + margin
             if np.isin(self._slots(item), slots[low:high]).sum() < len(item) - 2 - 3 * spare:
                 continue
-            region = words[low:high]
-            edits, end = edit_fit(item, region)
-            if edits <= spare:
-                _, length = edit_fit(item[::-1], region[:end][::-1])
-                yield item_id, low + end - length, length, edits
+            for start, length, edits in passages(item, words[low:high], spare):
+                yield item_id, low + start, length, edits
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, recall: float = 0.99, least_words: int = 8, block_items: int = 20_000) -> DataFrame:

@@ -129,6 +129,17 @@ def test_leaks_reach_the_target_recall(spark):
     assert len(found) >= 40 + 0.9 * 40
 
 
+def test_leaks_report_every_copy_in_a_row(spark):
+    draw = random.Random(9)
+    item, other = words(draw, 20), words(draw, 30)
+    edited = [*item[:9], "changed", *item[10:]]
+    text = " ".join(other + item * 7 + edited + item * 5 + other + item)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    starts = [*range(30, 290, 20), 320]
+    assert sorted((x.start, x.n_words, x.edits) for x in found) == [(k, 20, int(k == 170)) for k in starts]
+
+
 def test_mix_deviates_by_less_than_a_block(spark):
     rows = [(k, ["a", "a", "a", "b", None][k % 5], 10) for k in range(4000)]
     weights = {"a": 0.5, "b": 0.3, None: 0.2}
