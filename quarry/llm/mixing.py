@@ -2,54 +2,61 @@
 
 Each source is cut into blocks of text.  Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` and due by
 slot ``ceil((j + 1) / w)``.  Serving the earliest deadline among released blocks meets every deadline, so at any slot each source
-is less than one block away from its share.  Weights are multiples of one part of a cycle, after which the pattern repeats: only one cycle
-is scheduled, and every block finds its slot from its number.
+is less than one block away from its share.  The whole corpus is scheduled, since a pattern that repeats would also repeat the
+rounding of its weights.
 
-All work is done by DataFrame expressions.  A source's text is measured in cells of a few thousand documents, so that a
-dominant source is spread over as many tasks as it needs.
+Rows are only touched by DataFrame expressions.  The schedule is made from the sizes and weights of the sources and holds one number for
+each block.  A source's text is measured in cells of a few thousand documents, so that a dominant source is spread over as many
+tasks as it needs.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quarry.sources.tables import read_table
 
+#: Weights are whole multiples of one part in so many; over a billion slots this moves a source by less than a hundredth of a block.
+WEIGHT_PARTS = 10**11
+
 
 def tempered_weights(sizes: DataFrame, exponent: float = 0.7) -> DataFrame:
-    """``(source, weight)`` from ``sizes(source, size)``: shares of the corpus, flattened by ``exponent`` to favour small sources."""
-    return sizes.select("source", F.pow("size", F.lit(exponent)).alias("weight"))
+    """``(source, size, weight)`` from ``sizes(source, size)``: shares of the corpus, flattened by ``exponent`` to favour small sources."""
+    return sizes.select("source", "size", F.pow("size", F.lit(exponent)).alias("weight"))
 
 
-def cycle_slots(weights: DataFrame, resolution: int = 1000) -> DataFrame:
-    """``(source, cycle, slots)``: the slots of one cycle that each source gets, in order.
+def block_slots(weights: list[float | None], blocks: list[int]) -> list[np.ndarray]:
+    """The slots of each source's blocks, in order.
 
-    Weights are rounded to about one part in ``resolution`` of their total, and to one part at least.  Weights that are null or not positive count as the least.
-    The list of sources with weights is the configuration of a mix, and one row of this table holds it.
+    A source that has run out leaves its slots empty.  Weights that are null or not positive count as one part in ``WEIGHT_PARTS``: such
+    a source has no share of the mix, and its blocks fill slots that others leave empty or follow at the end.
     """
-    total = weights.agg(F.sum(F.greatest("weight", F.lit(0.0))).alias("total"))
-    parts = weights.crossJoin(F.broadcast(total)).select("source", F.greatest(F.coalesce(F.round(F.col("weight") / F.col("total") * resolution), F.lit(0)), F.lit(1)).cast("int").alias("quota"))
-    plan = parts.agg(F.sort_array(F.collect_list(F.struct("source", "quota"))).alias("all"), F.sum("quota").cast("int").alias("cycle"))
-
-    def serve(state: Column, slot: Column) -> Column:
-        def due(source: Column, k: Column) -> Column:
-            done = F.element_at(state["done"], k + 1).cast("long")
-            release = F.floor(done * F.col("cycle") / source["quota"])
-            return F.when(release <= slot, F.struct(F.ceil((done + 1) * F.col("cycle") / source["quota"]).alias("deadline"), k.alias("k")))
-
-        chosen = F.array_min(F.transform("all", due))["k"]
-        given = F.concat(state["given"], F.array(chosen))
-        return F.struct(state["done"].alias("done"), given.alias("given"))
-
-    def count(state: Column, slot: Column) -> Column:
-        served = serve(state, slot)
-        return F.struct(F.transform(served["done"], lambda n, k: n + (k == F.element_at(served["given"], -1)).cast("int")).alias("done"), served["given"].alias("given"))
-
-    start = F.struct(F.transform("all", lambda x: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("given"))
-    given = plan.select("all", "cycle", F.aggregate(F.sequence(F.lit(0), F.col("cycle") - 1), start, count)["given"].alias("given"))
-    slots = given.select("all", "cycle", F.posexplode("given").alias("slot", "k"))
-    return slots.groupBy(F.element_at("all", F.col("k") + 1)["source"].alias("source"), "cycle").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    positive = [max(x or 0.0, 0.0) for x in weights]
+    whole = sum(positive) or 1.0
+    quotas = [max(1, round(x / whole * WEIGHT_PARTS)) for x in positive]
+    total = sum(quotas)
+    slots = [np.zeros(n, np.int64) for n in blocks]
+    waiting = [(0, k, 0) for k, n in enumerate(blocks) if n]  # release, source, block
+    ready: list[tuple[int, int, int]] = []  # deadline, source, block
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, k, j = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(j + 1) * total // quotas[k]), k, j))
+        _, k, j = heapq.heappop(ready)
+        slots[k][j] = slot
+        slot += 1
+        if j + 1 < blocks[k]:
+            heapq.heappush(waiting, ((j + 1) * total // quotas[k], k, j + 1))
+    return slots
 
 
 def mix_sources(rows: DataFrame, weights: DataFrame | None = None, source: str = "source", key: str = "doc_id", size: Column | None = None, block: int = 1 << 16, cell_rows: int = 4096) -> DataFrame:
@@ -59,7 +66,7 @@ def mix_sources(rows: DataFrame, weights: DataFrame | None = None, source: str =
     block, and a row belongs to the block in which it starts.  Within a source, rows lie in hashed order of ``key``.  Every row is kept and appears
     once; the slots of a source that has run out stay empty, so the others keep their proportions.
 
-    ``weights(source, weight)`` defaults to tempered shares.  A source without a weight gets the least.  Null is a source
+    ``weights(source, weight)`` defaults to tempered shares.  A source without a weight comes last.  Null is a source
     like any other; null or empty texts measure 1; ties and repeated rows follow each other; an empty table gives no rows.
     """
     measure = F.greatest(F.coalesce(F.length("text") if size is None else size, F.lit(1)), F.lit(1)).cast("long")
@@ -70,15 +77,17 @@ def mix_sources(rows: DataFrame, weights: DataFrame | None = None, source: str =
     before = Window.partitionBy("source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select(F.col("source").alias("own"), F.col("cell").alias("at"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     sources = totals.groupBy("source").agg(F.sum("size").alias("size"))
-    wanted = tempered_weights(sources) if weights is None else sources.join(weights.select(F.col("source").alias("own"), "weight"), F.col("source").eqNullSafe(F.col("own")), "left").select("source", "weight")
-    slots = cycle_slots(wanted).select(F.col("source").alias("of"), "cycle", "slots")
+    wanted = tempered_weights(sources) if weights is None else sources.join(weights.select(F.col("source").alias("own"), "weight"), F.col("source").eqNullSafe(F.col("own")), "left").select("source", "size", "weight")
+    plan = wanted.orderBy("source").collect()
+    given = block_slots([x.weight for x in plan], [-(-x["size"] // block) for x in plan])
+    names = pa.array([x.source for x in plan], to_arrow_type(sources.schema["source"].dataType))
+    slots = rows.sparkSession.createDataFrame(pa.table({"of": names, "slots": pa.array(given, pa.list_(pa.int64()))}))
 
     inside = Window.partitionBy("source", "cell").orderBy("place", f"row.{key}").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.sum("size").over(inside) - F.col("size")
     placed = sized.select("row", "source", "cell", start.alias("start")).join(bases, F.col("source").eqNullSafe(F.col("own")) & (F.col("cell") == F.col("at")))
     blocks = placed.select("row", "source", F.floor((F.col("base") + F.col("start")) / block).alias("block"))
-    turn = F.size("slots")
-    slot = F.floor(F.col("block") / turn) * F.col("cycle") + F.element_at("slots", (F.col("block") % turn + 1).cast("int"))
+    slot = F.element_at("slots", (F.col("block") + 1).cast("int"))
     return blocks.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("of"))).select("row", "block", slot.alias("slot"))
 
 

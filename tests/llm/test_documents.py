@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quarry.llm.decontamination import benchmark_leaks
 from quarry.llm.language_scoring import selection_scores
-from quarry.llm.mixing import mix_sources
+from quarry.llm.mixing import block_slots, mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.personal_data import personal_spans, redact, strict_spans
 from quarry.llm.repeated_passages import remove_repeats, repeated_factors
@@ -155,6 +155,25 @@ def test_mix_deviates_by_less_than_a_block(spark):
     assert len({x.slot for x in placed}) == len({(x.source, x.part) for x in placed})
 
 
+def test_mix_keeps_uneven_weights_in_a_long_corpus(spark):
+    weights = {"a": 0.61237, "b": 0.27183, "c": 0.1154321, None: 0.0003679}
+    docs = spark.range(60_000).selectExpr("id doc_id", "element_at(array('a', 'a', 'a', 'b', 'c', null), cast(id % 6 + 1 as int)) source")
+    found = mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), size=docs.doc_id * 0 + 1, block=1)
+    placed = found.select("row.source", "block", "slot").collect()
+    assert len({x.slot for x in placed}) == len(placed) == 60_000
+    for source, part, slot in placed:
+        assert abs(part - weights[source] * slot) < 1
+        assert abs(part + 1 - weights[source] * (slot + 1)) < 1
+
+
+def test_mix_gives_many_small_sources_their_share():
+    weights = [232.0] + [1.0] * 5000
+    slots = block_slots(weights, [2000] + [8] * 5000)
+    for k in (0, 1, 5000):
+        share = weights[k] / sum(weights)
+        assert all(abs(j - share * x) < 1 and abs(j + 1 - share * (x + 1)) < 1 for j, x in enumerate(slots[k].tolist()))
+
+
 def test_nearest_vectors_match_all_products(spark):
     draw = np.random.default_rng(3)
     vectors = [(k, draw.normal(size=8).round(1).tolist()) for k in range(120)] + [(200, None), (220, [None] * 8), (240, [float("nan")] * 8), (260, [1.0])]
