@@ -64,7 +64,13 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], edit_share: float, recall: float, least_words: int, seed: int = 7):
         self.share = edit_share
-        self.items = [(k, words) for k, text in items if len(words := word_hashes(text)) >= least_words]
+        hashed = [(k, word_hashes(text)) for k, text in items]
+        self.items = [(k, words) for k, words in hashed if len(words) >= least_words]
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))  # number of words -> hash of them all -> items
+        for k, words in hashed:
+            if 0 < len(words) < least_words:
+                self.short[len(words)][int(sequence_hashes(words, len(words))[0])].append(k)
+        self.short = {n: dict(known) for n, known in self.short.items()}
         self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEING**SAMPLED))
         self.grams = np.zeros(1 << GRAM_BITS, np.uint64)  # for each hashed triple, a bit per size class
         self.classes: dict[int, tuple[int, int]] = {}  # window length -> fewest triples that any of its items keeps, bit
@@ -115,8 +121,12 @@ class BenchmarkIndex:
         slots = self._slots(words)
         triples = self.grams[slots]
         found: list[tuple[int, int, int, int]] = []
+        for n, known in self.short.items():
+            runs = sequence_hashes(words, n)
+            for start in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))).tolist():
+                found += [(k, start, n, 0) for k in known[int(runs[start])]]
         if np.count_nonzero(triples) < min((x for x, _ in self.classes.values()), default=1):
-            return found
+            return sorted(found, key=lambda x: (x[1], x[0]))
         for size, (need, bit) in self.classes.items():
             hits = triples >> np.uint64(bit) & np.uint64(1)
             sums = np.concatenate([[0], np.cumsum(hits.astype(np.int64))])
@@ -153,7 +163,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
 
     Close means at most ``edit_share`` times the item's number of words inserted, deleted or replaced, with letters lower-cased.  ``recall`` is
     the target for passages with the most edits allowed; unchanged ones are always found.  Items under ``least_words``
-    words are ordinary phrases and match nothing, like null and empty texts on either side.  Repeated rows are all reported.  Further columns are ignored.
+    words match only unchanged, with 0 edits.  Null and empty texts match nothing on either side.  Repeated rows are all reported.  Further columns are ignored.
 
     The index of ``block_items`` items goes to every task; a larger benchmark takes one pass over ``docs`` for each block.
     """

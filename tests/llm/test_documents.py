@@ -140,6 +140,13 @@ def test_leaks_report_every_copy_in_a_row(spark):
     assert sorted((x.start, x.n_words, x.edits) for x in found) == [(k, 20, int(k == 170)) for k in starts]
 
 
+def test_leaks_report_short_items_only_unchanged(spark):
+    docs = spark.createDataFrame([(1, "so Who wrote it then who wrote it"), (2, "who wrote that"), (3, "why"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "who wrote it"), (6, "Why"), (7, " ")], "item_id long, text string")
+    found = {tuple(x) for x in benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 5, 1, 3, 0), (1, 5, 5, 3, 0), (3, 6, 0, 1, 0)}
+
+
 def test_mix_deviates_by_less_than_a_block(spark):
     rows = [(k, ["a", "a", "a", "b", None][k % 5], 10) for k in range(4000)]
     weights = {"a": 0.5, "b": 0.3, None: 0.2}
