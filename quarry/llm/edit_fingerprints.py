@@ -41,14 +41,15 @@ def with_fingerprints(rows: DataFrame, text: str = "text", out: str = "fingerpri
     runs = F.transform(F.slice("words", 1, count), lambda x, k: _packed(run(x, k), k))
     runs = cut.select("row", F.sort_array(runs).alias("runs"))
 
-    # Equal runs now lie next to each other in text order: number them from 0 on.
+    # Equal runs now lie next to each other in text order.  Those that repeat the one before them are numbered from 1 on and hashed again.
     value = lambda x: F.shiftright(x, 32)
-    places = F.when(F.size("runs") > 0, F.sequence(F.lit(0), F.size("runs") - 1)).otherwise(F.array().cast("array<int>"))
-    first = F.filter(places, lambda k: (k == 0) | (value(F.get("runs", k)) != value(F.get("runs", k - 1))))
-    firsts = runs.select("row", "runs", first.alias("first"))
-    numbers = F.flatten(F.transform("first", lambda a, k: F.sequence(F.lit(0), F.coalesce(F.get("first", k + 1), F.size("runs")) - a - 1)))
-    numbered = F.zip_with("runs", numbers, lambda x, n: _packed(F.xxhash64(value(x), n), x.bitwiseAND(0xFFFFFFFF)))
-    marks = firsts.select("row", F.sort_array(numbered).alias("marks"))
+    again = lambda name: lambda x, k: value(x).eqNullSafe(value(F.get(name, k - 1)))
+    split = runs.select("row", F.filter("runs", lambda x, k: ~again("runs")(x, k)).alias("new"), F.filter("runs", again("runs")).alias("old"))
+    places = F.when(F.size("old") > 0, F.sequence(F.lit(0), F.size("old") - 1)).otherwise(F.array().cast("array<int>"))
+    firsts = split.select("row", "new", "old", F.filter(places, lambda k: ~again("old")(F.get("old", k), k)).alias("first"))
+    numbers = F.flatten(F.transform("first", lambda a, k: F.sequence(F.lit(1), F.coalesce(F.get("first", k + 1), F.size("old")) - a)))
+    numbered = F.zip_with("old", numbers, lambda x, n: _packed(F.xxhash64(value(x), n), x.bitwiseAND(0xFFFFFFFF)))
+    marks = firsts.select("row", F.sort_array(F.concat("new", numbered)).alias("marks"))
 
     least = marks.select("row", F.filter("marks", lambda x, k: (k < KEPT) | (_bin(F.get("marks", k - KEPT)) != _bin(x))).alias("least"))
     place = lambda x: x.bitwiseAND(0xFFFFFFFF)

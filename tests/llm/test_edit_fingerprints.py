@@ -28,7 +28,7 @@ def plain_fingerprint(text):
     seen, bins = Counter(), {}
     for place in range(max(len(words) - 1, min(1, len(words)))):
         run = half(chained(*(x.encode() for x in words[place : place + 2])))
-        mark = chained(run, seen[run].to_bytes(4, "little")) & 0xFFFFFFFF
+        mark = (chained(run, seen[run].to_bytes(4, "little")) if seen[run] else int.from_bytes(run, "little")) & 0xFFFFFFFF
         seen[run] += 1
         bins.setdefault(mark >> 26, []).append((mark, place))
     out = {}
@@ -64,4 +64,4 @@ def test_likeness_follows_edits_and_order(spark):
     assert near[2] < 0.1
     assert {len(x.text) for x in pairs.where("k < 4").collect()} == {64 * 6}
     empty = rows.where("k = 4").select(likeness(F.col("fingerprint"), F.col("fingerprint")))
-    assert empty.scalar() == 1
+    assert empty.first()[0] == 1
