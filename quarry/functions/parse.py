@@ -38,9 +38,12 @@ def json_text_field(payload: Column, field: str = "text") -> Column:
     goes through Spark's VARIANT type, which keeps the JSON value types that a
     string schema would lose.
     """
-    # The parser stops after the first value.  Text that follows it breaks at least one of these two wrappings.
-    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull() & F.try_parse_json(F.concat(F.lit('{"m":'), payload, F.lit("}"))).isNotNull()
-    doc = F.when(whole, F.try_parse_json(payload))
-    value = F.variant_get(doc, f"$.{field}", "variant")
+    # The parser stops after the first value, so the payload is parsed as the only element of an array.  Text that closes this array by
+    # itself would still pass; where it may occur, the payload must also be valid inside an object.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit('{"m":'), payload, F.lit("}")))
+    whole = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull() & (~payload.rlike(r"\}\s*\]") | inside.isNotNull())
+    doc = F.when(whole, wrapped)
+    value = F.variant_get(doc, f"$[0].{field}", "variant")
     is_string = F.coalesce(F.schema_of_variant(value) == F.lit("STRING"), F.lit(False))
-    return F.when(is_string, F.variant_get(doc, f"$.{field}", "string"))
+    return F.when(is_string, F.variant_get(doc, f"$[0].{field}", "string"))

@@ -77,6 +77,7 @@ STREAM_CASES = [
     (stream_jobs.sliding_hashtag_counts, stream_jobs.SLIDING_HASHTAG_COUNTS_SQL),
     (stream_jobs.stream_word_count, stream_jobs.STREAM_WORD_COUNT_SQL),
     (stream_jobs.trending_hashtags, stream_jobs.TRENDING_HASHTAGS_SQL),
+    (stream_jobs.published_hashtag_ranking, stream_jobs.PUBLISHED_HASHTAG_RANKING_SQL),
 ]
 
 
@@ -129,8 +130,27 @@ def test_published_ranking_is_there_after_a_restart(spark, feed_dir, scratch):
 def test_malformed_input_is_rejected(spark):
     from quarry.functions.parse import csv_fields, json_text_field
 
-    bad = ['{"text":"a"}xyz', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a","text":"b"}']  # corrupted on purpose
+    bad = ['{"text":"a"}]', '{"text":"a"}}', '{"text":"a"}],"x":[1', '{"text":"a"},null', '{"text":"a"}xyz', '{"text":"a"}{"text":"b"}', '{"text":"a"},{"text":"b"}', '{"text":"a","text":"b"}']  # corrupted on purpose
     df = spark.createDataFrame([(x,) for x in [*bad, ' {"text":"a"} ']], "v string")
     assert [r[0] for r in df.select(json_text_field(F.col("v"))).collect()] == [None] * len(bad) + ["a"]
     lines = spark.createDataFrame([("1,2\r",), ("1,2\n",), ("1, 2",)], "v string")
     assert [r.bad for r in lines.select(csv_fields(F.col("v"), ["a", "b"])[1]).collect()] == [True, True, False]
+
+
+def test_published_ranking_survives_stops(spark, arrival_dir, scratch):
+    """The feed arrives in two parts, with a stop between them; the log is merged often."""
+    d, state = os.path.join(scratch, "growing"), f"{scratch}/state"
+    split_table(arrival_dir, "tweet_feed", d, 12, only=range(0, 6))
+    stream_jobs.trending_hashtags(spark, d, state, max_files_per_trigger=1, table="stopped", merge_every=2)
+    split_table(arrival_dir, "tweet_feed", d, 12, only=range(6, 12))
+    got = stream_jobs.trending_hashtags(spark, d, state, max_files_per_trigger=1, table="stopped", merge_every=2)
+    assert_same_as_sql(got, stream_jobs.TRENDING_HASHTAGS_SQL, arrival_dir)
+    ranking = spark.table("global_temp.stopped").select("rank", "window_start", "window_end", "tag", "count")
+    assert_same_as_sql(ranking, stream_jobs.PUBLISHED_HASHTAG_RANKING_SQL, arrival_dir)
+    assert len([x for x in os.listdir(f"{state}/counts") if x.startswith("batch_id=")]) < 9
+
+
+def test_following_a_feed_stops_in_time_and_goes_on(spark, feed_dir, scratch):
+    assert not stream_jobs.follow_spend_feed(spark, feed_dir, f"{scratch}/state", timeout=15, interval="1 second")
+    streamed = stream_jobs.spend_feed_scoring(spark, feed_dir, f"{scratch}/state")
+    assert streamed.count() == spark.read.parquet(f"{feed_dir}/spend_feed.parquet").count()
