@@ -100,6 +100,7 @@ def damped_rank_rounds(
     start: float | Column | None = None,
     damping: float = 0.85,
     partitions: int | None = None,
+    last_only: bool = False,
 ) -> DataFrame:
     """Run ``rounds`` synchronous rounds of r(v) = (1 - d) + d * sum(r(u) / out(u)).
 
@@ -110,7 +111,7 @@ def damped_rank_rounds(
     run is resumed after its last committed round, and nothing already in
     ``state_dir`` is overwritten or removed.  State of other links, vertices,
     ``start`` or ``damping`` is refused with a ValueError.  Returns the whole
-    history ``(id, iteration, rank)`` read back from storage.
+    history ``(id, iteration, rank)`` read back from storage, or with ``last_only`` its last round.  Without vertices it has no rows.
     """
     spark = vertices.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -131,7 +132,7 @@ def damped_rank_rounds(
                 break
             done.append(attempt)
         if not done:
-            init = start if start is not None else F.lit(1.0) / F.lit(size[0])
+            init = start if start is not None else 1.0 / max(1, size[0])
             init = init if isinstance(init, Column) else F.lit(float(init))
             path = _new_attempt(state_dir, 0)
             verts.select("id", init.cast("double").alias("rank"), F.lit(0).cast("long").alias("iteration")).write.parquet(path)
@@ -154,7 +155,7 @@ def damped_rank_rounds(
     finally:
         verts.unpersist()
         weights.unpersist()
-    return spark.read.schema(ROUND_SCHEMA).parquet(*done[: rounds + 1])
+    return spark.read.schema(ROUND_SCHEMA).parquet(*done[rounds if last_only else 0 : rounds + 1])
 
 
 ROUND_SCHEMA = "id string, rank double, iteration bigint"
@@ -184,8 +185,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, state_dir: str, reset: float
     inner = edges.join(ids.select(F.col("id").alias("src")), "src", "left_semi").join(
         ids.select(F.col("id").alias("dst")), "dst", "left_semi"
     )
-    hist = damped_rank_rounds(vertices, out_weighted_edges(inner), state_dir, rounds=iterations, start=1.0, damping=1.0 - reset)
-    final = hist.where(F.col("iteration") == iterations).select("id", "rank")
+    final = damped_rank_rounds(vertices, out_weighted_edges(inner), state_dir, rounds=iterations, start=1.0, damping=1.0 - reset, last_only=True)
     total = final.select(F.sum("rank")).scalar()
     n = final.select(F.count(F.lit(1))).scalar()
     return final.select("id", (F.col("rank") * n / total).alias("pagerank"))

@@ -14,23 +14,6 @@ def _cond(condition: Column | str) -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 
 
-def project(df: DataFrame, cols: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Keep columns in order; a mapping renames ``{source: new_name}``.  Names may contain spaces."""
-    if isinstance(cols, Mapping):
-        return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in cols.items()])
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
-def derive(df: DataFrame, exprs: Mapping[str, Column | str]) -> DataFrame:
-    """Add or replace computed columns."""
-    return df.withColumns({name: _cond(e) for name, e in exprs.items()})
-
-
-def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Keep rows where the condition is true; a null result drops the row."""
-    return df.where(_cond(condition))
-
-
 def filter_all(df: DataFrame, conditions: Sequence[Column | str]) -> DataFrame:
     """Keep rows where every condition is true (one conjunction, pushed to the scan)."""
     combined = None
@@ -54,11 +37,6 @@ def filter_multiples(df: DataFrame, col: str, n: int) -> DataFrame:
     return df.where(F.pmod(F.col(col), F.lit(n)) == 0)
 
 
-def pair_with(df: DataFrame, col: str, value=1, name: str = "value") -> DataFrame:
-    """One-to-one map of each item to ``(item, value)``."""
-    return df.select(F.col(col), F.lit(value).alias(name))
-
-
 def expand_item_and_map(df: DataFrame, col: str, keep: Sequence[str] = ()) -> DataFrame:
     """One-to-many map: each value becomes an item row (pos 0) and a one-entry map row ``{value: 1}`` (pos 1).
 
@@ -95,16 +73,6 @@ def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.intersect(b.distinct())
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Global sort (range-partitioned, so it scales past one task)."""
-    return df.orderBy(*keys)
-
-
-def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str] | None = None) -> DataFrame:
-    """The first ``n`` rows; repeatable only with a total ``order_by``."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number every row 1, 2, ... in a global ``order`` without a single-partition window.
 
@@ -137,11 +105,6 @@ def sample_by_key(df: DataFrame, key: Column, fraction: float, seed: int = 42) -
     return df.where(in_fraction(key, fraction, seed))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int | None = None) -> DataFrame:
-    """Bernoulli sample without replacement (depends on partitioning; use ``sample_by_key`` to repeat)."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
-
-
 def split_label(key: Column, train_fraction: float = 0.7, seed: int = 42) -> Column:
     """'train' when the key's bucket is below ``train_fraction``, else 'test'."""
     return F.when(in_fraction(key, train_fraction, seed), F.lit("train")).otherwise(F.lit("test"))
@@ -166,27 +129,28 @@ def latest_snapshot(df: DataFrame, order_col: str) -> DataFrame:
     return df.where(F.col(order_col) == top)
 
 
+def with_earlier(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, n: int, name: str = "earlier") -> tuple[DataFrame, list[str]]:
+    """Add the values of the ``n`` rows before each row within ``keys``, nearest first, as ``name_1`` ... ``name_n``; null where there are fewer."""
+    order = Window.partitionBy(*keys).orderBy(order_col)
+    names = [f"{name}_{k}" for k in range(1, n + 1)]
+    return df.withColumns({x: F.lag(value_col, k).over(order) for k, x in enumerate(names, 1)}), names
+
+
 __all__ = [
-    "derive",
     "expand_item_and_map",
     "filter_all",
     "filter_contains",
     "filter_multiples",
     "filter_regex",
-    "filter_rows",
-    "first_rows",
     "intersect_distinct",
     "latest_per_key",
     "latest_snapshot",
     "md5_bucket",
-    "pair_with",
-    "project",
     "sample_by_key",
-    "sample_rows",
-    "sort_rows",
     "split_label",
     "sql_query",
     "train_test_split",
     "union_all",
+    "with_earlier",
     "with_global_position",
 ]

@@ -15,31 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"avg_{c}") for c in cols])
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(f"sum_{c}") for c in cols])
-
-
 def global_aggregate(df: DataFrame, spec: Mapping[str, Column]) -> DataFrame:
     """Whole-table aggregates: ``{output_name: aggregate column}``."""
     return df.agg(*[agg.alias(name) for name, agg in spec.items()])
 
 
-def distinct_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct().agg(F.count(F.lit(1)).alias("distinct"))
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Typed count, mean, sample stddev, min and max per column: one pass, one row per column."""
     aggs = []
@@ -143,11 +127,6 @@ def approx_quantiles(
     return df.agg(F.flatten(F.array(*per_col)).alias("__q")).select(F.inline("__q"))
 
 
-def sample_stddev(df: DataFrame, col: str, name: str = "stddev") -> DataFrame:
-    """Standard deviation with divisor n - 1 (null for fewer than two values)."""
-    return df.agg(F.stddev_samp(col).alias(name))
-
-
 def format_decimal(df: DataFrame, col: str, places: int = 2, name: str | None = None) -> DataFrame:
     """Add a display string: rounded half-even to ``places`` decimals, with thousands separators."""
     return df.withColumn(name or f"{col}_text", F.format_number(F.bround(F.col(col), places), places))

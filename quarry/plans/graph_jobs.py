@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.parse import json_text_field
+from quarry.functions.text import space_pieces
 from quarry.operators import graph
 from quarry.operators.components import connected_components
-from quarry.operators.relational import intersect_distinct, latest_per_key
+from quarry.operators.relational import intersect_distinct, latest_per_key, latest_snapshot, union_all
 from quarry.session import scratch_path
 from quarry.sources.files import move_folder, path_exists
 from quarry.sources.tables import read_table
@@ -79,8 +81,23 @@ def latest_rank_per_vertex(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each link passes on in the final round: source rank at round 29 over its out-degree."""
     lines = _lines(spark, data_dir)
-    last = pagerank_history(spark, data_dir).where(F.col("iteration") == 29)
-    return graph.edge_contributions(graph.adjacency_edges(lines), last)
+    return graph.edge_contributions(graph.adjacency_edges(lines), latest_snapshot(pagerank_history(spark, data_dir), "iteration"))
+
+
+def user_influence_rank(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every user who writes or is mentioned, ranked by who mentions them; ``influence`` adds up to the number of users.
+
+    A mention is a piece between single spaces that starts with ``@`` and a letter, digit or underscore.  Names are lower-cased.
+    """
+    fields = [json_text_field(F.col("payload"), x).alias(name) for x, name in (("text", "text"), ("user.screen_name", "sender"))]
+    messages = read_table(spark, data_dir, "tweet_feed").select(*fields).where("text is not null and sender is not null")
+    found = F.filter(F.transform(space_pieces("text"), lambda x: F.lower(F.regexp_extract(x, "^@([A-Za-z0-9_]+)", 1))), lambda x: x != "")
+    users = messages.select(F.lower("sender").alias("src"), found.alias("mentioned"))
+    links = users.select("src", F.explode("mentioned").alias("dst"))
+    names = union_all(users.select(F.col("src").alias("id")), links.select("dst")).distinct()
+    ranks = graph.pagerank(names, links, state_dir or scratch_path(spark, "user-influence"))
+    mentions = links.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("mentions"))
+    return ranks.join(mentions, "id", "left").select(F.col("id").alias("user_name"), F.coalesce("mentions", F.lit(0)).alias("mentions"), F.col("pagerank").alias("influence"))
 
 
 def run_pagerank_job(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:

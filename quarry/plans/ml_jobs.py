@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import composite_key, in_fraction
 from quarry.functions.parse import csv_fields
 from quarry.operators import ml
 from quarry.operators.missing import drop_incomplete
-from quarry.operators.relational import split_label
+from quarry.operators.relational import split_label, with_earlier
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -231,16 +231,31 @@ def churn_model_eval(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_refit_score_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on every account with a known outcome and score the accounts whose outcome is unknown."""
     accounts = read_table(spark, data_dir, "accounts")
-    model = ml.fit_logistic(accounts.where(F.col("churn").isNotNull()), CHURN_FEATURES, "churn")
-    scored = ml.positive_probability(model.transform(accounts.where(F.col("churn").isNull())), "probability_1")
-    return scored.select(
-        "names",
-        "company",
-        "location",
-        "onboard_date",
-        F.col("probability_1").alias("probability"),
-        F.when(F.col("probability_1") > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
-    )
+    known = F.col("churn").isNotNull()
+    scored = ml.refit_and_score(accounts.where(known), accounts.where(~known), CHURN_FEATURES, "churn")
+    return scored.select("names", "company", "location", "onboard_date", "probability", F.col("prediction").cast("int").alias("prediction"))
+
+
+# ---- stock prices -------------------------------------------------------------------------------
+
+
+def stock_close_forecast(spark: SparkSession, data_dir: str, test_from: str = "2016-01-01", earlier: int = 4) -> DataFrame:
+    """Each stock's next close from its newest ones, by one linear model for all stocks.
+
+    The model learns from closes dated before ``test_from``.  Later ones give its error for each stock, beside the error of expecting no change.
+    Quotes without a close are left out, repeated ones count once, and stocks with ``earlier`` quotes or fewer have no row.
+    """
+    quotes = read_table(spark, data_dir, "stock_quotes").select("symbol", "date", "close").where("close is not null and not isnan(close)").distinct()
+    quotes, names = with_earlier(quotes, ["symbol"], "date", "close", earlier)
+    following = F.lead(F.struct("date", "close")).over(Window.partitionBy("symbol").orderBy("date"))
+    quotes = quotes.withColumn("next", following).where(F.col(names[-1]).isNotNull()).select("symbol", "date", "close", *names, F.col("next.date").alias("next_date"), F.col("next.close").alias("next_close"))
+    is_test = F.col("next_date") >= F.lit(test_from).cast("date")
+    train = quotes.where(~is_test)
+    scored = quotes.withColumn("forecast", F.lit(None).cast("double")) if train.isEmpty() else ml.fit_linear(train, ["close", *names], "next_close", "forecast").transform(quotes)
+    rmse = lambda guess: F.sqrt(F.avg(F.when(is_test, F.pow(F.col("next_close") - F.col(guess), 2))))
+    last = F.max_by(F.struct("date", "close", "forecast"), "date").alias("last")
+    found = scored.groupBy("symbol").agg(last, rmse("forecast").alias("test_rmse"), rmse("close").alias("naive_rmse"))
+    return found.select("symbol", F.col("last.date").alias("last_date"), F.col("last.close").alias("last_close"), "last.forecast", "test_rmse", "naive_rmse")
 
 
 # ---- ship crew ----------------------------------------------------------------------------------

@@ -60,6 +60,11 @@ def dictionary_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.known_words(stats, "word", read_table(spark, data_dir, "word_list"))
 
 
+def word_stats_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """The word report of plain text files, read line by line."""
+    return text.word_stats(files.read_lines(spark, path), "value")
+
+
 def line_contains(spark: SparkSession, data_dir: str, needle: str = "hif") -> DataFrame:
     """Lines containing ``needle``, case-sensitive."""
     return relational.filter_contains(_lines(spark, data_dir), "value", needle)

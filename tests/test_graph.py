@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -118,3 +119,24 @@ def test_link_components_on_a_small_graph(spark, scratch):
     spark.createDataFrame([(x,) for x in lines], "value string").write.parquet(f"{scratch}/link_lines.parquet")
     found = {tuple(r) for r in graph_jobs.link_components(spark, scratch).collect()}
     assert found == {("10", "10", 2), ("9", "10", 2), ("7", "7", 1), ("8", "8", 1), *((x, "3", 3) for x in "345")}
+
+
+def test_ranks_of_an_empty_graph(spark, scratch):
+    os.makedirs(f"{scratch}/data")
+    spark.createDataFrame([("",), ("  ",)], "value string").write.parquet(f"{scratch}/data/link_lines.parquet")
+    for job in (graph_jobs.pagerank_history, graph_jobs.latest_rank_per_vertex, graph_jobs.edge_contributions, graph_jobs.pagerank_final):
+        assert job(spark, f"{scratch}/data").count() == 0
+
+
+def test_influence_on_a_small_graph(spark, scratch):
+    """Messages made up for the test: a mentions b twice and itself, B mentions c."""
+    payloads = [json.dumps({"text": t, "user": {"screen_name": u}}) for u, t in [("a", "@b, hi @B! x@c @"), ("A", "@a"), ("B", "see @c_1 now"), ("d", "no one")]]
+    payloads += ["not json", json.dumps({"text": "@z"}), json.dumps({"text": None, "user": {"screen_name": "z"}})]
+    spark.createDataFrame([(x,) for x in payloads], "payload string").write.parquet(f"{scratch}/tweet_feed.parquet")
+    links, names = [("a", "b"), ("a", "b"), ("a", "a"), ("b", "c_1")], ["a", "b", "c_1", "d"]
+    rank = dict.fromkeys(names, 1.0)
+    for _ in range(30):
+        rank = {v: 0.15 + 0.85 * sum(rank[a] / sum(x == a for x, _ in links) for a, b in links if b == v) for v in names}
+    total = sum(rank.values())
+    got = {r.user_name: (r.mentions, r.influence) for r in graph_jobs.user_influence_rank(spark, scratch).collect()}
+    assert got == {v: (sum(b == v for _, b in links), pytest.approx(4 * rank[v] / total)) for v in names}

@@ -1,3 +1,5 @@
+import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +152,34 @@ def test_new_passengers_are_scored_without_an_outcome(spark, small_dir):
     found = ml_jobs.passenger_new_scores(spark, small_dir).collect()
     assert found
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in found)
+
+
+def test_stock_forecast_matches_numpy(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/stock_quotes.parquet").where("close is not null and not isnan(close)").select("symbol", "date", "close").distinct().orderBy("symbol", "date").collect()
+    series = {}
+    for r in rows:
+        series.setdefault(r.symbol, []).append((r.date, r.close))
+    examples = [(s, [c for _, c in q[k - 4 : k + 1]][::-1], *q[k + 1]) for s, q in series.items() for k in range(4, len(q) - 1)]
+    cut = datetime.date(2016, 1, 1)
+    x = lambda part: np.array([[*e[1], 1.0] for e in part])
+    train = [e for e in examples if e[2] < cut]
+    beta, *_ = np.linalg.lstsq(x(train), np.array([e[3] for e in train]), rcond=None)
+    got = {r.symbol: r for r in ml_jobs.stock_close_forecast(spark, odd_dir).collect()}
+    assert set(got) == {s for s, q in series.items() if len(q) > 4}
+    for s, r in got.items():
+        q, test = series[s], [e for e in examples if e[0] == s and e[2] >= cut]
+        assert (r.last_date, r.last_close) == q[-1]
+        assert r.forecast == pytest.approx(float(np.array([*(c for _, c in q[:-6:-1]), 1.0]) @ beta), rel=1e-6)
+        errors = [np.sqrt(np.mean((np.array([e[3] for e in test]) - guess) ** 2)) for guess in (x(test) @ beta, x(test)[:, 0])] if test else [None, None]
+        assert [r.test_rmse, r.naive_rmse] == pytest.approx(errors, rel=1e-5)
+
+
+def test_churn_jobs_share_one_model(spark, odd_dir):
+    accounts = spark.read.parquet(f"{odd_dir}/accounts.parquet")
+    figures = ml_jobs.churn_model_eval(spark, odd_dir).first()
+    assert figures.n_train + figures.n_test == accounts.where("churn is not null").count()
+    assert 0.5 < figures.test_auc <= 1 and 0.5 < figures.test_accuracy <= 1
+    scored = ml_jobs.churn_refit_score_new(spark, odd_dir)
+    assert scored.columns == ["names", "company", "location", "onboard_date", "probability", "prediction"]
+    assert scored.count() == accounts.where("churn is null").count()
+    assert scored.where("prediction <> int(probability > 0.5)").count() == 0

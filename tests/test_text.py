@@ -111,3 +111,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same_as_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_word_report_from_text_files(spark, scratch):
+    for name, content in (("a.txt", "One two,\nONE\n\n"), ("b.txt", "two's one-two\r\nzwölf one")):
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write(content)
+    got = {r.word: (r.occurrences, r.representations) for r in text_jobs.word_stats_from_text(spark, scratch).collect()}
+    assert got == {"one": (3, "ONE,One,one"), "two": (1, "two"), "two's": (1, "two's"), "one-two": (1, "one-two"), "zw": (1, "zw"), "lf": (1, "lf")}
