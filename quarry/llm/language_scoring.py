@@ -1,12 +1,13 @@
 """Selection scores from two language models: cross-entropy under a target model minus that under a background model.
 
 Both are interpolated bigram models over one vocabulary, counted over all documents: the target model over chosen documents, the
-background model over the rest.  Every word and word pair that occurs at least twice in the corpus has losses of its own.  Words that
-occur once count as one unknown word, and pairs that occur once are estimated from their second word.
+background model over the rest.  Every word and word pair of the corpus has losses of its own.  After any word, the probabilities of all words
+and of the text's end add up to 1.
 
 The models grow with the corpus, so no task holds them whole.  Documents are numbered in blocks of about two million words.  Each block
 sends its different words and pairs with their counts to the ranges of hashes to which they belong, where they are added up, and gets the sums
-for its own words and pairs back.  A frequent word thus travels once for each block and not once for each document.
+for its own words and pairs back.  A frequent word thus travels once for each block and not once for each document, and
+what occurs once in the corpus is known to its own block already.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.quotient_filter import packed, unpacked
 from quarry.llm.words import mix, texts, word_hashes
 from quarry.operators.components import stored
 from quarry.sources.tables import read_table
@@ -26,11 +28,10 @@ from quarry.sources.tables import read_table
 BLOCK_WORDS = 1 << 21
 #: Fewest ranges of hashes, and the words of the corpus from which on there are more.
 LEAST_RANGES, RANGE_WORDS = 512, 1 << 23
-LEAST_COUNT = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 BLOCKS = "block long, doc_id array<long>, target array<boolean>, sizes array<long>, words binary, places binary, in_target long, in_background long"
 COUNTS = "block long, part long, keys binary, target binary, background binary"
-SUMS = "block long, part long, sums binary, n_words long, in_target long, in_background long"
+SUMS = "block long, part long, keys long, sums binary, n_words long"
 LOSSES = "doc_id long, n_words long, target double, background double"
 
 
@@ -89,6 +90,15 @@ class _Block:
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
 
+    def uses(self, target: list[bool]) -> np.ndarray:
+        """How often each key occurs in the block's target texts and in its other texts."""
+        chosen, out = np.array(target, bool)[self.doc], []
+        for flag in (True, False):
+            use = chosen == flag
+            both = np.bincount(self.places[use], minlength=len(self.words)), np.bincount(self.pair[use[self.second]], minlength=len(self.before))
+            out.append(np.concatenate(both)[self.order])
+        return np.array(out, np.int64)
+
 
 def _counts(blocks: DataFrame, bits: int) -> DataFrame:
     """How often each block has its words and pairs in target and in background texts, cut into ``2**bits`` ranges of keys."""
@@ -97,29 +107,25 @@ def _counts(blocks: DataFrame, bits: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 own = _Block(row["sizes"], row["words"], row["places"])
-                chosen = np.array(row["target"], bool)[own.doc]
-                uses = []
-                for flag in (True, False):
-                    use = chosen == flag
-                    both = np.bincount(own.places[use], minlength=len(own.words)), np.bincount(own.pair[use[own.second]], minlength=len(own.before))
-                    uses.append(np.concatenate(both)[own.order].astype(np.uint32))
+                uses = own.uses(row["target"])
                 parts = (own.keys >> np.uint64(64 - bits)).astype(np.int64)
                 cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-                yield _batch(COUNTS, [(row["block"], int(parts[a]), own.keys[a:b].tobytes(), uses[0][a:b].tobytes(), uses[1][a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False) if a < b])
+                yield _batch(COUNTS, [(row["block"], int(parts[a]), own.keys[a:b].tobytes(), packed(uses[0, a:b]), packed(uses[1, a:b])) for a, b in zip(cuts, cuts[1:], strict=False) if a < b])
 
     return blocks.select("block", "target", "sizes", "words", "places").mapInArrow(count, COUNTS)
 
 
 def _added(group: pa.Table) -> pa.Table:
-    """For one range of keys, what every block gets back: the sums of its keys, or 0 for those below the least count."""
-    unique, inverse = np.unique(_joined(group["keys"], np.uint64), return_inverse=True)
-    sums = np.array([np.bincount(inverse, _joined(group[x], np.uint32), len(unique)) for x in ("target", "background")]).astype(np.int64)
-    sums[:, sums.sum(0) < LEAST_COUNT] = 0
-    words = sums[:, (unique & np.uint64(1) == 0) & sums.any(0)]
-    ends = np.cumsum([len(x) // 8 for x in group["keys"].to_pylist()]).tolist()
-    total = [words.shape[1], *words.sum(1).tolist()]
+    """For one range of keys, what every block gets back: the sums of its keys, or 0 for those that occur only once."""
+    keys = [np.frombuffer(x, np.uint64) for x in group["keys"].to_pylist()]
+    unique, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = lambda name: np.concatenate([unpacked(x, len(k), 0)[0] for x, k in zip(group[name].to_pylist(), keys, strict=True)])
+    sums = np.array([np.bincount(inverse, counts(x), len(unique)) for x in ("target", "background")]).astype(np.int64)
+    sums[:, sums.sum(0) == 1] = 0
+    n_words = int((unique & np.uint64(1) == 0).sum())
+    ends = np.cumsum([len(x) for x in keys]).tolist()
     rows = zip(group["block"].to_pylist(), group["part"].to_pylist(), [0, *ends[:-1]], ends, strict=True)
-    return pa.Table.from_batches([_batch(SUMS, [(block, part, sums[:, inverse[a:b]].T.tobytes(), *(total if a == 0 else (0, 0, 0))) for block, part, a, b in rows])])
+    return pa.Table.from_batches([_batch(SUMS, [(block, part, b - a, b"".join(packed(x) for x in sums[:, inverse[a:b]]), n_words if a == 0 else 0) for block, part, a, b in rows])])
 
 
 def selection_scores(docs: DataFrame, backoff: float = 0.3) -> DataFrame:
@@ -133,27 +139,31 @@ def selection_scores(docs: DataFrame, backoff: float = 0.3) -> DataFrame:
     totals = np.array([x or 0 for x in blocks.agg(F.sum("in_target"), F.sum("in_background")).first()], np.float64)
     bits = max(LEAST_RANGES, int(totals.sum()) // RANGE_WORDS).bit_length() - 1
     sums = stored(_counts(blocks, bits).groupBy("part").applyInArrow(_added, SUMS))
-    n_words, *known = (x or 0 for x in sums.agg(F.sum("n_words"), F.sum("in_target"), F.sum("in_background")).first())
-    unknown = totals - known
+    n_words = sums.agg(F.sum("n_words")).first()[0] or 0
 
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         out = []
         for row in block.to_pylist():
             own = _Block(row["sizes"], row["words"], row["places"])
+            found = []
+            for part in sums.sort_by("part").select(["keys", "sums"]).to_pylist():
+                target, at = unpacked(part["sums"], part["keys"], 0)
+                found.append([target, unpacked(part["sums"], part["keys"], at)[0]])
+            whole = np.concatenate(found, axis=1).astype(np.int64)
             uses = np.empty((len(own.keys), 2))
-            uses[own.order] = _joined(sums.sort_by("part")["sums"], np.int64).reshape(-1, 2)
+            uses[own.order] = np.where(whole.any(0), whole, own.uses(row["target"])).T
             single, pair = uses[: len(own.words)], uses[len(own.words) :]
-            rates = (np.where(single.any(1)[:, None], single, unknown) + 0.5) / (totals + 0.5 * (n_words + 1))
-            joint = (1 - backoff) * pair / np.maximum(single[own.before], 1) + backoff * rates[own.after]
-            joint = np.where(pair.any(1)[:, None], joint, rates[own.after])
+            rates = (single + 0.5) / (totals + 0.5 * n_words)
+            before = single[own.before]
+            joint = np.where(before > 0, (1 - backoff) * pair / np.maximum(before, 1) + backoff * rates[own.after], rates[own.after])
             loss = -np.log(rates)[own.places]
             loss[own.second] = -np.log(joint)[own.pair]
             found = [np.bincount(own.doc, loss[:, k], len(row["sizes"])).tolist() for k in (0, 1)]
             out.append(_batch(LOSSES, list(zip(row["doc_id"], row["sizes"], *found, strict=True))))
         return pa.Table.from_batches(out)
 
-    own = blocks.select("block", "doc_id", "sizes", "words", "places").groupBy("block")
-    losses = own.cogroup(sums.select("block", "part", "sums").groupBy("block")).applyInArrow(score, LOSSES)
+    own = blocks.select("block", "doc_id", "target", "sizes", "words", "places").groupBy("block")
+    losses = own.cogroup(sums.select("block", "part", "keys", "sums").groupBy("block")).applyInArrow(score, LOSSES)
     mean = lambda column: F.when(F.col("n_words") > 0, F.col(column) / F.col("n_words"))
     return losses.select("doc_id", "n_words", mean("target").alias("target_loss"), mean("background").alias("background_loss"), (mean("target") - mean("background")).alias("score"))
 

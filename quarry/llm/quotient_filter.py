@@ -74,7 +74,7 @@ class QuotientFilter:
         width = -(-2 * self.bits // 8)
         rest = np.ascontiguousarray(self.remainders.astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :width]
         steps = np.diff(self.quotients, prepend=np.uint64(0))
-        return b"".join([_HEAD.pack(self.bits, len(self.counts)), rest.tobytes(), _packed(steps), _packed(self.counts)])
+        return b"".join([_HEAD.pack(self.bits, len(self.counts)), rest.tobytes(), packed(steps), packed(self.counts)])
 
     @classmethod
     def from_bytes(cls, data: bytes) -> QuotientFilter:
@@ -82,17 +82,17 @@ class QuotientFilter:
         at, width = _HEAD.size, -(-2 * bits // 8)
         rest = np.zeros((n, 8), np.uint8)
         rest[:, :width] = np.frombuffer(data, np.uint8, n * width, at).reshape(n, width)
-        steps, at = _unpacked(data, n, at + n * width)
-        counts, _ = _unpacked(data, n, at)
+        steps, at = unpacked(data, n, at + n * width)
+        counts, _ = unpacked(data, n, at)
         return cls(bits, np.cumsum(steps, dtype=np.uint64), rest.view("<u8")[:, 0].astype(np.uint64), counts)
 
 
-def _packed(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray) -> bytes:
     """Mostly small numbers in one byte each; those above 254 take eight more at the end."""
     return np.minimum(values, 255).astype(np.uint8).tobytes() + values[values > 254].astype("<u8").tobytes()
 
 
-def _unpacked(data: bytes, n: int, at: int) -> tuple[np.ndarray, int]:
+def unpacked(data: bytes, n: int, at: int) -> tuple[np.ndarray, int]:
     """``n`` packed numbers that start at ``at``, and where they end."""
     values = np.frombuffer(data, np.uint8, n, at).astype(np.uint64)
     large = np.flatnonzero(values == 255)

@@ -23,7 +23,7 @@ from quarry.operators.components import stored
 from quarry.llm.words import sequence_hashes, texts, word_hashes
 from quarry.sources.tables import read_table
 
-HASH_BYTES = 6
+HASH_BYTES = 8
 PASSAGE_SCHEMA = "anchor long, doc_id long, start int, windows binary"
 FACTOR_SCHEMA = "doc_id long, start int, length int, source_id long, source_start int, anchor long, open binary"
 

@@ -26,6 +26,8 @@ from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+#: What a dictionary takes for an entry besides the characters and ids themselves.
+ENTRY_BYTES = 150
 SHARD_SCHEMA = "stretch int, shard int, start long, tokens long, doc_ids binary, ends binary, matrix binary"
 TOKEN_SCHEMA = "stretch int, doc_id long, local_start long, n_tokens long, ids_crc32 long"
 
@@ -35,14 +37,16 @@ class WordEncoder(dict):
 
     The vocabulary drops white space and never joins words, so a text's ids are those of its words in a row.
     Words of Latin letters are cut by the vocabulary's own pattern and only their new pieces are tokenized; all
-    others go through the whole tokenizer.  Above ``most`` entries a memory is emptied and filled anew.
+    others go through the whole tokenizer.  Executors keep the memories for later tasks; one that takes more than about ``most`` bytes is
+    emptied and filled anew.
     """
 
-    def __init__(self, vocabulary: str, most: int = 1_200_000):
+    def __init__(self, vocabulary: str, most: int = 1 << 26):
         import regex
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most, self.pieces = Tokenizer.from_str(vocabulary), most, {}
+        self.tokenizer, self.pieces = Tokenizer.from_str(vocabulary), {}
+        self.most, self.used, self.pieces_used = most, 0, 0
         self.model = self.tokenizer.model
         rules = json.loads(vocabulary)
         steps = (rules.get("normalizer") or {}).get("normalizers", []), (rules.get("pre_tokenizer") or {}).get("pretokenizers", [])
@@ -54,8 +58,9 @@ class WordEncoder(dict):
         self.letters = {**{x: chr(x) for x in shown}, **{x: chr(256 + k) for k, x in enumerate(hidden)}}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.most:
+        if self.used > self.most:
             self.clear()
+            self.used = 0
         text = word.decode("utf-8", "replace")
         low = text.lower()
         if self.cut and "<|" not in text and (text.isascii() or max(text) < "ƀ" and max(low) < "ƀ"):
@@ -64,14 +69,17 @@ class WordEncoder(dict):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             out = struct.pack(f"<{len(ids)}I", *ids)
         self[word] = out
+        self.used += len(word) + len(out) + ENTRY_BYTES
         return out
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= self.most:
+        if self.pieces_used > self.most:
             self.pieces.clear()
+            self.pieces_used = 0
         shown = piece if piece.isascii() and piece.isalnum() else "".join([self.letters[x] for x in piece.encode()])
         ids = [x.id for x in self.model.tokenize(shown)]
         self.pieces[piece] = out = struct.pack(f"<{len(ids)}I", *ids)
+        self.pieces_used += len(piece) + len(out) + ENTRY_BYTES
         return out
 
     def encode(self, text: bytes) -> bytes:
@@ -157,12 +165,12 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_table(spark: SparkSession, docs: DataFrame, vocabulary_file: str, order: list[str | Column]) -> DataFrame:
-    """Write the token shards of ``docs`` to a new folder in shared storage and read them back."""
+    """Write the token shards of ``docs`` to a new folder in shared storage and read them back; ``shards`` names the folder."""
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
     path = scratch_path(spark, "token-shards")
     write_token_shards(docs, path, vocabulary, order)
-    return read_token_table(spark, path)
+    return read_token_table(spark, path).withColumn("shards", F.lit(path))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

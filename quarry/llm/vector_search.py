@@ -93,8 +93,12 @@ def top_neighbours(queries: DataFrame, vectors: DataFrame, k: int, scale: float
                     best[n] = _best(*map(np.concatenate, zip(best[n], found, strict=True)), k) if n in best else found
         yield from _hits(held, best)
 
+    # Candidate tiles are dealt to groups and every query tile goes to each of them, so the pairs are spread over as many tasks.
+    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = _tiles(queries, scale, rows).select(F.col("size").alias("q_size"), F.col("peak").alias("q_peak"), F.col("ids").alias("q_ids"), F.col("tile").alias("q_tile"))
-    pairs = asked.crossJoin(_tiles(vectors, scale, rows)).where("q_size = size").select("q_ids", "q_tile", "q_peak", "size", "peak", "ids", "tile")
+    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).repartition(groups, "group")
+    tiles = _tiles(vectors, scale, rows).withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")).repartition(groups, "group")
+    pairs = asked.join(tiles, "group").where("q_size = size").select("q_ids", "q_tile", "q_peak", "size", "peak", "ids", "tile")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     hits = pairs.mapInArrow(search, HIT_SCHEMA)
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

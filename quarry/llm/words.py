@@ -53,13 +53,14 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: bytes, fold: bool = False, most: int | None = None) -> np.ndarray:
-    """A 64-bit hash of every word, or of its first ``most`` bytes; ``fold`` lower-cases A-Z first."""
+    """A 64-bit hash of every word, or of its first ``most`` characters; ``fold`` lower-cases A-Z first."""
     starts, ends = word_spans(text)
-    if most:
-        ends = np.minimum(ends, starts + most)
     if not len(starts):
         return np.zeros(0, np.uint64)
     raw = np.frombuffer(text, np.uint8)
+    if most:
+        first = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))  # bytes at which a character starts
+        ends = np.minimum(ends, first[np.minimum(np.searchsorted(first, starts) + most, len(first) - 1)])
     return _span_hashes((_LOWER[raw] if fold else raw).astype(np.uint64) + np.uint64(1), starts, ends)
 
 

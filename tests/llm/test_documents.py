@@ -19,7 +19,7 @@ from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.personal_data import personal_spans, redact, strict_spans
 from quarry.llm.repeated_passages import remove_repeats, repeated_factors
 from quarry.llm.token_shards import VOCABULARY, WordEncoder, token_table
-from quarry.llm.toxicity import _slots, train
+from quarry.llm.toxicity import _slots, document_toxicity, train
 from quarry.llm.url_templates import filter_urls
 from quarry.llm.vector_search import top_neighbours
 from quarry.llm.wavelet import WaveletMatrix
@@ -90,7 +90,7 @@ def test_token_shards_round_trip(spark, docs, rows):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
-    assert sorted(map(tuple, token_table(spark, docs, VOCABULARY_FILE, ["doc_id"]).collect())) == expected
+    assert sorted(map(tuple, token_table(spark, docs, VOCABULARY_FILE, ["doc_id"]).drop("shards").collect())) == expected
 
 
 def test_word_encoder_equals_tokenizer():
@@ -190,6 +190,19 @@ def test_nearest_vectors_match_all_products(spark):
     assert sorted(map(tuple, top_neighbours(table.where("vec_id % 20 = 0"), table, 7, rows=32).collect())) == expected
 
 
+def test_vector_pairs_are_spread_over_tasks(spark):
+    table = spark.range(400).selectExpr("id vec_id", "array(double(id), 1.0) embedding")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = top_neighbours(table.where("vec_id < 3"), table.repartition(8), 400, rows=16)
+        assert found.count() == 3 * 399
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("REPARTITION_BY_NUM") >= 2
+
+
 def test_personal_data_keeps_strict_spans(spark):
     text = "mail a.b@c.example.org, call +1 (974) 555-3436 from 10.0.0.7, not 300.1.1.1 or 4111 1111 1111 1112; card 4111 1111 1111 1111."
     strict = [text[a:b] for _, a, b in strict_spans(text)]
@@ -232,6 +245,33 @@ def test_toxicity_on_unseen_texts():
     assert 0 <= model.scores([_slots(b"")])[0] < 0.3
 
 
+def test_toxicity_learns_from_one_toxic_text():
+    for n in range(1, 12):
+        model = train([(f"fine text number {k}".encode(), int(k == n - 1), "en") for k in range(n)], 0.1)
+        assert 0 <= model.scores([_slots(b"fine text")])[0] <= 1
+
+
+def test_long_words_with_the_same_start_differ():
+    a, b = _slots("международный".encode())[0], _slots("международник".encode())[0]
+    assert a[0] != b[0] and a[1] == b[1]
+    assert _slots("меж".encode())[0][1] != a[1]
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    draw = random.Random(12)
+    docs = [(k, " ".join([*words(draw, 30), *["awfulword"] * (k % 3 == 0)]), "en", None, None) for k in range(240)]
+    held = lambda k: zlib.crc32(str(k).encode()) % 4 == 2
+    found = []
+    for name, flip in (("a", 0), ("b", 1)):
+        spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels = [(k, 1, int(k % 3 == 0) ^ (flip * held(k))) for k in range(240)]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        found.append({x.doc_id: (x.held_out, x.score, x.predicted) for x in document_toxicity(spark, str(tmp_path / name)).collect()})
+    assert found[0] == found[1]
+    assert all(x[0] == held(k) for k, x in found[0].items())
+    assert sum(x[2] == (k % 3 == 0) for k, x in found[0].items() if x[0]) > 0.9 * sum(x[0] for x in found[0].values())
+
+
 def test_scores_prefer_target_texts(spark):
     draw = random.Random(6)
     rows = [(k, " ".join(words(draw, 100, 50 if k % 2 else 500)), bool(k % 2)) for k in range(60)] + [(98, None, None), (99, " ", None)]
@@ -242,7 +282,7 @@ def test_scores_prefer_target_texts(spark):
     assert found[99].n_words == 0
 
 
-def test_scores_use_every_word_and_pair_that_occurs_twice(spark):
+def test_scores_match_counts_of_all_words_and_pairs(spark):
     draw = random.Random(8)
     rows = [(k, " ".join(words(draw, 10_000)), k % 3 == 0) for k in range(36)]
     rows += [(100, "rare pair here w1", True), (101, "w2 rare pair once", False), (102, "w2 rare pair once", None)]
@@ -251,14 +291,17 @@ def test_scores_use_every_word_and_pair_that_occurs_twice(spark):
         w = text.split()
         uses[not chosen].update(w)
         pairs[not chosen].update(itertools.pairwise(w))
-    kept = {w for w, n in (uses[0] + uses[1]).items() if n > 1}
+    known = uses[0] | uses[1]
     totals = [sum(x.values()) for x in uses]
+    rate = lambda x, k: (uses[k][x] + 0.5) / (totals[k] + 0.5 * len(known))
+    joint = lambda a, b, k: 0.7 * pairs[k][a, b] / uses[k][a] + 0.3 * rate(b, k) if uses[k][a] else rate(b, k)
+    for word, k in itertools.product(("w1", "rare", "pair", "once"), (0, 1)):
+        last = sum(bool(chosen) != bool(k) and text.split()[-1] == word for _, text, chosen in rows)
+        assert sum(joint(word, x, k) for x in known) + (0.7 * last / uses[k][word] if uses[k][word] else 0) == pytest.approx(1)
 
     def loss(text, k):
         w = text.split()
-        rate = lambda x: ((uses[k][x] if x in kept else sum(n for y, n in uses[k].items() if y not in kept)) + 0.5) / (totals[k] + 0.5 * (len(kept) + 1))
-        joint = lambda a, b: 0.7 * pairs[k][a, b] / max(uses[k][a], 1) + 0.3 * rate(b) if pairs[0][a, b] + pairs[1][a, b] > 1 else rate(b)
-        return -(math.log(rate(w[0])) + sum(math.log(joint(a, b)) for a, b in itertools.pairwise(w))) / len(w)
+        return -(math.log(rate(w[0], k)) + sum(math.log(joint(a, b, k)) for a, b in itertools.pairwise(w))) / len(w)
 
     found = {x.doc_id: x for x in selection_scores(spark.createDataFrame(rows, "doc_id long, text string, target boolean").repartition(5)).collect()}
     assert len(found) == len(rows)
@@ -286,3 +329,18 @@ def test_pipeline_keeps_clean_documents(spark, docs, rows, tmp_path):
     groups = {x.component_id for x in near_duplicate_groups(docs).collect()}
     assert kept <= groups
     assert groups - kept == {61}
+
+
+def test_pipeline_drops_toxic_and_repeated_rows(spark, tmp_path):
+    """All stages on documents of which a third are toxic (one made-up word) and some occur twice."""
+    draw = random.Random(13)
+    docs = [(k, " ".join([*words(draw, 60), *["awfulword"] * (k % 3 == 0)]), "en", "s", None) for k in range(300)]
+    twice = docs + [x for x in docs if x[0] % 10 == 1]
+    spark.createDataFrame(twice, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, 1, int(k % 3 == 0)) for k in range(300)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, docs[61][1])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len({x.doc_id for x in out}) == len(out)
+    assert {x.doc_id for x in out} == {k for k in range(300) if k % 3 and k != 61}
+    shards = spark.read.parquet(out[0].shards)
+    assert shards.selectExpr("sum(tokens)").first()[0] == sum(x.n_tokens for x in out)
