@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -16,7 +17,8 @@ from quarry.llm.decontamination import benchmark_leaks
 from quarry.llm.language_scoring import selection_scores
 from quarry.llm.mixing import block_slots, mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
-from quarry.llm.personal_data import personal_spans, redact, strict_spans
+from quarry.llm.boosting import boost
+from quarry.llm.personal_data import SpanModel, personal_spans, redact, strict_spans
 from quarry.llm.repeated_passages import remove_repeats, repeated_factors
 from quarry.llm.token_shards import VOCABULARY, WordEncoder, token_table
 from quarry.llm.toxicity import _slots, document_toxicity, train
@@ -214,6 +216,26 @@ def test_personal_data_keeps_strict_spans(spark):
     assert "555" not in redact(text, strict_spans(text))
 
 
+def test_loose_personal_data_is_told_from_other_numbers(spark):
+    """Phone numbers and addresses made up for the test: strict ones beside prices and versions, then looser ones."""
+    draw = random.Random(21)
+    number = lambda: f"({draw.randrange(200, 999)}) {draw.randrange(200, 999)}-{draw.randrange(1000, 9999)}"
+    rows = []
+    for _ in range(300):
+        rows += [f"call +1 {number()} today", f"write to {draw.choice(['ann', 'b7', 'c.d'])}@{draw.choice(['', 'mail.'])}example.org please", f"paid $({draw.randrange(99)}) {draw.randrange(10**6, 10**7)}.{draw.randrange(10, 99)} then", f"build v{draw.randrange(9)}.{draw.randrange(9)}.{draw.randrange(10**6)}.{draw.randrange(300, 999)}", "me@home"]
+    odd = [f"call {number()} today", "write to jörg@müller.example please", "paid $(12) 3456789.50 then", "build v1.2.345678.901"]
+    found = {x.doc_id: x.spans for x in personal_spans(spark.createDataFrame(list(enumerate(odd + rows)), "doc_id long, text string")).collect()}
+    assert [[odd[k][x.start : x.end] for x in found[k]] for k in range(4)] == [[odd[0][5:-6]], ["jörg@müller.example"], [], []]
+
+
+def test_personal_data_takes_linear_time():
+    model = SpanModel(boost(np.zeros((0, 10), int), np.zeros(0)), [0.0] * 4)
+    found = [{"kind": 2, "start": 20 * k, "end": 20 * k + 15, "base": False, "features": [0] * 11} for k in range(60_000)]
+    start = time.monotonic()
+    assert len(model.accepted(found)) == 60_000
+    assert time.monotonic() - start < 5
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://a.Example.org/es/1?x", "https://example.org/en/12", "http://b.org/", "http://b.org?q", "x", None, "http://s.com/de/4#a", "http://s.com/fr/4", "http://s.net/1/2/3/4/5/6"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -228,6 +250,19 @@ def test_url_rules_and_templates(spark):
     assert len(found) == len(urls)
 
 
+def test_templates_of_one_host_differ(spark):
+    """Rules label only hosts under .com and .org; the other host's pages are judged by their templates."""
+    urls = [f"http://{host}/{lang}/{word}{k}/{k}" for host in ("a.com", "b.com", "c.net") for lang in ("de", "fr") for word, k in itertools.product("xyz", range(20))]
+    pages = spark.createDataFrame([(k, x, "clash", "clash") for k, x in enumerate(urls + urls[:5])], "page_id long, url string, host string, t1 string")
+    found = {x.page_id: x for x in filter_urls(pages).collect()}
+    assert len(found) == len(urls) + 5
+    for k, url in enumerate(urls):
+        assert found[k].verdict == ("block" if "/de/" in url else "allow")
+        assert (found[k].rule is None) == ("c.net" in url)
+    assert {found[k].template for k, x in enumerate(urls) if "c.net/de" in x} == {"/de/*/*"}
+    assert filter_urls(pages.limit(0)).count() == 0
+
+
 def test_toxicity_on_unseen_texts():
     draw = random.Random(4)
 
