@@ -41,10 +41,6 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([row[k] for row in rows], kinds[kind]) for k, (_, kind) in enumerate(fields)], [name for name, _ in fields])
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _blocks(docs: DataFrame) -> DataFrame:
     """Documents in blocks: the hashes of the different words, frequent ones first, and each word's place among them."""
 
