@@ -6,7 +6,7 @@ is less than one block away from its share.  The whole corpus is scheduled, sinc
 rounding of its weights.
 
 Rows are only touched by DataFrame expressions.  The schedule is made from the sizes and weights of the sources and holds one number for
-each block.  A source's text is measured in cells of a few thousand documents, so that a dominant source is spread over as many
+each block.  Blocks grow with very large corpora, so that the schedule never holds more than a few million numbers.  A source's text is measured in cells of a few thousand documents, so that a dominant source is spread over as many
 tasks as it needs.
 """
 
@@ -59,11 +59,12 @@ def block_slots(weights: list[float | None], blocks: list[int]) -> list[np.ndarr
     return slots
 
 
-def mix_sources(rows: DataFrame, weights: DataFrame | None = None, source: str = "source", key: str = "doc_id", size: Column | None = None, block: int = 1 << 16, cell_rows: int = 4096) -> DataFrame:
+def mix_sources(rows: DataFrame, weights: DataFrame | None = None, source: str = "source", key: str = "doc_id", size: Column | None = None, block: int = 1 << 16, most_blocks: int = 4_000_000, cell_rows: int = 4096) -> DataFrame:
     """``(row, block, slot)`` for every row of ``rows``: the row as a struct, its source's block and the block's slot in the mix.
 
     Sorting by ``slot`` gives the mixed order.  ``size`` measures a row (default: the characters of ``text``), ``block`` is the size of a
-    block, and a row belongs to the block in which it starts.  Within a source, rows lie in hashed order of ``key``.  Every row is kept and appears
+    block, and a row belongs to the block in which it starts.  A corpus of more than ``most_blocks`` such blocks is cut into that many
+    larger ones (25 MB each at 100 TB), and one more for each source at most.  Within a source, rows lie in hashed order of ``key``.  Every row is kept and appears
     once; the slots of a source that has run out stay empty, so the others keep their proportions.
 
     ``weights(source, weight)`` defaults to tempered shares.  A source without a weight comes last.  Null is a source
@@ -79,6 +80,7 @@ def mix_sources(rows: DataFrame, weights: DataFrame | None = None, source: str =
     sources = totals.groupBy("source").agg(F.sum("size").alias("size"))
     wanted = tempered_weights(sources) if weights is None else sources.join(weights.select(F.col("source").alias("own"), "weight"), F.col("source").eqNullSafe(F.col("own")), "left").select("source", "size", "weight")
     plan = wanted.orderBy("source").collect()
+    block = max(block, -(-sum(x["size"] for x in plan) // most_blocks))
     given = block_slots([x.weight for x in plan], [-(-x["size"] // block) for x in plan])
     names = pa.array([x.source for x in plan], to_arrow_type(sources.schema["source"].dataType))
     slots = rows.sparkSession.createDataFrame(pa.table({"of": names, "slots": pa.array(given, pa.list_(pa.int64()))}))
