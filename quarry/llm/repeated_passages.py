@@ -8,6 +8,9 @@ A factor that ends at a block's edge goes on in the neighbouring block.  Such fa
 
 A passage travels as the hashes of its windows, once, and only next to its anchor.  The memory of an anchor is bounded; windows
 beyond it are settled by an ordinary aggregation over window hashes.
+
+A run of words that very many documents share would send all of them to one task.  The block of such an anchor is therefore split by document
+into shares.  Each share is parsed like a block, and the windows that are new to it are settled across the shares by the same aggregation.
 """
 
 from __future__ import annotations
@@ -24,34 +27,57 @@ from quarry.llm.words import sequence_hashes, texts, word_hashes
 from quarry.sources.tables import read_table
 
 HASH_BYTES = 8
-PASSAGE_SCHEMA = "anchor long, doc_id long, start int, windows binary"
+PASSAGE_SCHEMA = "anchor long, share int, doc_id long, start int, windows binary"
+#: An anchor is split if it has more than one in so many of all passages, so no more anchors than this are ever split.
+SPLIT_ANCHORS = 20_000
 FACTOR_SCHEMA = "doc_id long, start int, length int, source_id long, source_start int, anchor long, open binary"
 
 
-def anchored_passages(words: np.ndarray, window: int, anchor: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """``(anchor hash, first window, window hashes)`` for each run of windows with the same anchor."""
-    runs = sequence_hashes(words, anchor)
-    count, width = len(words) - window + 1, window - anchor + 1
-    least = runs.copy()
+def anchor_runs(words: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor hash and the first window of each run of windows with the same anchor; none if there are too few words."""
+    if len(words) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    least, width = sequence_hashes(words, anchor), window - anchor + 1
     reach = 1
     while reach < width:  # minimum over 2, 4, 8 ... anchors, then over all of a window
         step = min(reach, width - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
     edges = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    hashes = sequence_hashes(words, window).view(np.uint8).reshape(count, 8)[:, :HASH_BYTES]
-    for a, b in zip(edges.tolist(), [*edges[1:].tolist(), count], strict=True):
-        yield int(least[a].view(np.int64)), a, hashes[a:b]
+    return least[edges].view(np.int64), edges
+
+
+def anchored_passages(words: np.ndarray, window: int, anchor: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """``(anchor hash, first window, window hashes)`` for each run of windows with the same anchor."""
+    keys, edges = anchor_runs(words, window, anchor)
+    hashes = sequence_hashes(words, window).view(np.uint8).reshape(-1, HASH_BYTES)
+    for key, a, b in zip(keys.tolist(), edges.tolist(), [*edges[1:].tolist(), len(hashes)], strict=True):
+        yield key, a, hashes[a:b]
+
 
+def common_anchors(docs: DataFrame, window: int, anchor: int, least: int) -> dict[int, int]:
+    """Anchors with more than ``least`` passages and more than their part of all, each with the number of shares to split it into."""
 
-def _passages(docs: DataFrame, window: int, anchor: int) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [anchor_runs(word_hashes(text), window, anchor)[0] for text in texts(batch)]
+            found, times = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
+            yield pa.record_batch([pa.array(found), pa.array(times)], ["anchor", "passages"])
+
+    counts = docs.where("doc_id is not null").select("text").mapInArrow(count, "anchor long, passages long").groupBy("anchor").agg(F.sum("passages").alias("passages"))
+    counts = stored(counts.where(F.col("passages") > 1))
+    size = max(least, (counts.agg(F.sum("passages")).first()[0] or 0) // SPLIT_ANCHORS)
+    return {x.anchor: -(-x.passages // size) for x in counts.where(F.col("passages") > size).collect()}
+
+
+def _passages(docs: DataFrame, window: int, anchor: int, shares: dict[int, int]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
                 words = word_hashes(text)
                 if len(words) >= window:
-                    rows += ((key, doc_id, start, found.tobytes()) for key, start, found in anchored_passages(words, window, anchor))
+                    rows += ((key, hash((doc_id,)) % shares[key] if key in shares else None, doc_id, start, found.tobytes()) for key, start, found in anchored_passages(words, window, anchor))
                 if len(rows) > 50_000:
                     yield _batch(rows, PASSAGE_SCHEMA)
                     rows = []
@@ -69,10 +95,11 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, _TYPES[t]) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-def parse_passage(doc_id: int, start: int, windows: bytes, known: dict[bytes, tuple[int, int]], most: int) -> tuple[list[tuple], bytes]:
+def parse_passage(doc_id: int, start: int, windows: bytes, known: dict[bytes, tuple[int, int]], most: int, shared: bool = False) -> tuple[list[tuple], bytes]:
     """Factors of one passage against the windows ``known`` from earlier documents, and positions left open.
 
-    New windows become known unless ``most`` are; those are returned as open, four bytes for each position.
+    New windows become known unless ``most`` are; those are returned as open, four bytes for each position.  With ``shared``, other
+    tasks may know earlier documents, so all windows that no earlier document here holds are open.
     """
     factors: list[list] = []
     left = []
@@ -82,9 +109,12 @@ def parse_passage(doc_id: int, start: int, windows: bytes, known: dict[bytes, tu
         if source is None:
             if len(known) < most:
                 known[key] = (doc_id, at)
-            else:
+            if shared or key not in known:
+                left.append(at)
+        elif source[0] == doc_id:
+            if shared:
                 left.append(at)
-        elif source[0] != doc_id:
+        else:
             last = factors[-1] if factors else None
             if last and last[0] + last[1] == at and source == (last[2], last[3] + last[1]):
                 last[1] += 1
@@ -95,39 +125,42 @@ def parse_passage(doc_id: int, start: int, windows: bytes, known: dict[bytes, tu
 
 def _factors(passages: DataFrame, most: int) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, known = None, {}
-        held = None  # a passage is only parsed once a second one with its anchor appears
+        block, known = None, {}
+        held = None  # a passage of a whole block is only parsed once a second one appears
         for batch in batches:
             rows = []
-            keys = batch.column("anchor").to_numpy()
-            same = np.concatenate([[anchor is not None and len(keys) and keys[0] == anchor], keys[1:] == keys[:-1]])
-            needed = np.flatnonzero(same | np.concatenate([same[1:], [True]]))
+            keys, shares = batch.column("anchor").to_numpy(), batch.column("share").fill_null(-1).to_numpy()
+            same = np.concatenate([[block is not None and len(keys) and (keys[0], shares[0]) == block], (keys[1:] == keys[:-1]) & (shares[1:] == shares[:-1])])
+            needed = np.flatnonzero(same | np.concatenate([same[1:], [True]]) | (shares >= 0))
             part = batch.take(pa.array(needed))
-            for key, doc_id, start, windows in zip(*(part.column(x).to_pylist() for x in ("anchor", "doc_id", "start", "windows")), strict=True):
-                if key != anchor:
-                    anchor, known, held = key, {}, (doc_id, start, windows)
-                    continue
+            for key, share, doc_id, start, windows in zip(part.column("anchor").to_pylist(), shares[needed].tolist(), *(part.column(x).to_pylist() for x in ("doc_id", "start", "windows")), strict=True):
+                if (key, share) != block:
+                    block, known, held = (key, share), {}, None
+                    if share < 0:
+                        held = doc_id, start, windows
+                        continue
                 if held:
                     parse_passage(*held, known, max(most, len(held[2])))
                     held = None
-                found, left = parse_passage(doc_id, start, windows, known, most)
+                found, left = parse_passage(doc_id, start, windows, known, most, share >= 0)
                 rows += ((doc_id, at, n, source, place, None, None) for at, n, source, place in found)
                 if left:
                     first = np.frombuffer(left, np.int32) - start
                     rows += ((doc_id, start + int(x), 0, None, None, key, windows[x * HASH_BYTES : (x + 1) * HASH_BYTES]) for x in first)
             yield _batch(rows, FACTOR_SCHEMA)
 
-    return passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(parse, FACTOR_SCHEMA)
+    return passages.repartition("anchor", "share").sortWithinPartitions("anchor", "share", "doc_id", "start").mapInArrow(parse, FACTOR_SCHEMA)
 
 
-def repeated_factors(docs: DataFrame, window: int = 50, anchor: int = 24, most: int = 2_000_000) -> DataFrame:
+def repeated_factors(docs: DataFrame, window: int = 50, anchor: int = 24, most: int = 2_000_000, share: int = 1000) -> DataFrame:
     """Factors ``(doc_id, start, length, source_id, source_start)``: runs of windows that an earlier document holds.
 
     ``start`` counts words from 0 and ``length`` counts windows, so a factor covers ``length + window - 1`` words.
     Documents are ordered by ``doc_id``; repeats within one document are no factors.  ``most`` bounds the windows
-    kept in memory for one anchor.
+    kept in memory for one anchor.  Anchors with more than ``share`` passages are split, if they also stand out from the whole corpus.
     """
-    found = stored(_factors(_passages(docs.select("doc_id", "text"), window, anchor), most))
+    docs = docs.select("doc_id", "text")
+    found = stored(_factors(_passages(docs, window, anchor, common_anchors(docs, window, anchor, share)), most))
     rest = found.where("open is not null")
     first = rest.groupBy("anchor", "open").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     late = rest.select("anchor", "open", "doc_id", "start").join(first, ["anchor", "open"]).where("doc_id > source.doc_id")

@@ -19,7 +19,7 @@ from quarry.llm.mixing import block_slots, mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.boosting import boost
 from quarry.llm.personal_data import SpanModel, personal_spans, redact, strict_spans
-from quarry.llm.repeated_passages import remove_repeats, repeated_factors
+from quarry.llm.repeated_passages import common_anchors, remove_repeats, repeated_factors
 from quarry.llm.token_shards import VOCABULARY, WordEncoder, token_table
 from quarry.llm.toxicity import _slots, document_toxicity, train
 from quarry.llm.url_templates import filter_urls
@@ -85,6 +85,12 @@ def test_repeats_are_the_same_with_little_memory(docs):
     assert covered(2) == covered(1_000_000) != set()
 
 
+def test_repeats_are_the_same_with_split_anchors(docs):
+    covered = lambda **limits: {(x.doc_id, x.start + k) for x in repeated_factors(docs, **limits).collect() for k in range(x.length)}
+    assert common_anchors(docs, 50, 24, 1)
+    assert covered(share=1) == covered(share=2) == covered(share=1, most=2) == covered(share=1_000_000) != set()
+
+
 def test_token_shards_round_trip(spark, docs, rows):
     tokenizer = Tokenizer.from_file(VOCABULARY_FILE)
     expected, start = [], 0
@@ -175,6 +181,16 @@ def test_mix_keeps_uneven_weights_in_a_long_corpus(spark):
         assert abs(part + 1 - weights[source] * (slot + 1)) < 1
 
 
+def test_mix_of_a_huge_corpus_has_few_large_blocks(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', 'b') source")
+    weights = {"a": 0.3, "b": 0.7}
+    found = mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), size=docs.doc_id * 0 + 1, block=1, most_blocks=100)
+    placed = found.groupBy("row.source", "block", "slot").count().collect()
+    assert len(placed) <= 102 and sum(x["count"] for x in placed) == 20_000
+    assert all(x["count"] == 200 for x in placed if x.block < 33)
+    assert all(abs(x.block - weights[x.source] * x.slot) < 1 for x in placed)
+
+
 def test_mix_gives_many_small_sources_their_share():
     weights = [232.0] + [1.0] * 5000
     slots = block_slots(weights, [2000] + [8] * 5000)
