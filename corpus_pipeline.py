@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, mixing, near_duplicates, token_shards, toxicity
+from quarry.operators.components import stored
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -29,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Of rows that share a ``doc_id`` the one with the first text stays.  Rows without one have no group and all stay.
     """
     groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
-    rest = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rest = docs.join(stored(groups.where("doc_id <> component_id").select("doc_id").distinct()), "doc_id", "left_anti")
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     order = Window.partitionBy("doc_id").orderBy("text", *(x for x in docs.columns if x not in ("doc_id", "text")))
     first = rest.join(repeated, "doc_id", "left_semi").withColumn("place", F.row_number().over(order)).where("place = 1")
     return rest.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first.select(docs.columns))

@@ -26,10 +26,9 @@ from quarry.operators.components import stored, connected_components
 from quarry.llm.words import mix, sequence_hashes, texts, word_hashes
 from quarry.sources.tables import read_table
 
-SKETCH_LONGS = 16
-#: Sets of at least this size also get a wide sketch, since they may differ in more places than the short one has.
-WIDE_SIZE, WIDE_LONGS = 1000, 256
-FEATURE_SCHEMA = "doc_id long, n long, set_hash binary, sketch array<long>, wide array<long>, entries array<long>"
+#: Fewest and most 64-bit values of a sketch, both powers of two, and up to how many are compared one by one.
+LEAST_LONGS, MOST_LONGS, FEW_LONGS = 4, 256, 16
+FEATURE_SCHEMA = "doc_id long, n long, set_hash binary, sketch array<long>, entries array<long>"
 BAND_RATIO = 1.35
 
 
@@ -86,11 +85,14 @@ def index_entries(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(out)).view(np.int64)
 
 
-def parity_sketch(shingles: np.ndarray, longs: int = SKETCH_LONGS) -> np.ndarray:
-    """For each of ``64 * longs`` hash values, whether an odd number of shingles has it.
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of the lowest hash values, whether an odd number of shingles has it.
 
     Each shingle that only one of two sets holds changes one bit, so differing bits never exceed differing shingles.
+    There is at least one bit for each shingle up to the longest sketch.  Lengths are powers of two: the two halves of a
+    sketch, combined by exclusive or, are the sketch of half its length.
     """
+    longs = min(MOST_LONGS, max(LEAST_LONGS, 1 << (len(shingles) - 1).bit_length() >> 6))
     bits = np.bincount((shingles & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(bits.astype(bool), bitorder="little").view(np.int64)
 
@@ -102,24 +104,35 @@ def _features(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for text in texts(batch):
                 s = shingle_set(text, words)
                 whole = np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))]).tobytes() if len(s) else None
-                rows.append((len(s), whole, parity_sketch(s) if len(s) else None, parity_sketch(s, WIDE_LONGS) if len(s) >= WIDE_SIZE else None, index_entries(s, percent) if len(s) else None))
-            n, whole, sketch, wide, entries = zip(*rows, strict=True) if rows else ((), (), (), (), ())
-            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))], ["doc_id", "n", "set_hash", "sketch", "wide", "entries"])
+                rows.append((len(s), whole, parity_sketch(s) if len(s) else None, index_entries(s, percent) if len(s) else None))
+            n, whole, sketch, entries = zip(*rows, strict=True) if rows else ((), (), (), ())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(whole, pa.binary()), pa.array(sketch, pa.list_(pa.int64())), pa.array(entries, pa.list_(pa.int64()))], ["doc_id", "n", "set_hash", "sketch", "entries"])
 
     return docs.select("doc_id", "text").mapInArrow(find, FEATURE_SCHEMA)
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or sketches rule out enough similarity."""
-    differ = sum((F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_LONGS)), F.lit(0))
-    places = F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    wide = F.coalesce(F.aggregate(places, F.lit(0), lambda total, x: total + x), F.lit(0))
-    allowed = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
-    return (differ * (100 + percent) <= allowed) & (wide * (100 + percent) <= allowed)
+    x, y, n, m = (F.col(name) for name in (f"{a}.sketch", f"{b}.sketch", f"{a}.n", f"{b}.n"))
+
+    def halved(sketch: Column) -> Column:
+        half = F.shiftright(F.size(sketch), 1)
+        return F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda low, high: low.bitwiseXOR(high))
+
+    def differing(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits)
+
+    few = sum((F.coalesce(F.bit_count(F.get(x, F.lit(k)).bitwiseXOR(F.get(y, F.lit(k)))), F.lit(0)) for k in range(FEW_LONGS)), F.lit(0))
+    same = F.size(x) == F.size(y)
+    differ = F.when(same & (F.size(x) <= FEW_LONGS), few).when(same, differing(x, y)).when(F.size(x) == 2 * F.size(y), differing(halved(x), y)).when(2 * F.size(x) == F.size(y), differing(x, halved(y))).otherwise(0)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (differ * (100 + percent) <= (n + m) * (100 - percent))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose whole texts are similar enough."""
+    """Those of ``pairs(a, b)`` whose whole texts are similar enough.
+
+    ``pairs`` is a stored table, so Spark knows its size: while it is small it travels to the texts, and only texts of pairs are shuffled.
+    """
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, x = None, None
@@ -134,7 +147,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda key, name: docs.select(F.col("doc_id").alias(key), F.col("text").alias(name))
-    return pairs.join(side("b", "second"), "b").join(side("a", "first"), "a").select("a", "b", "first", "second").mapInArrow(check, "a long, b long")
+    first = side("a", "first").join(pairs, "a", "left_semi")
+    return pairs.join(side("b", "second"), "b").join(first, "a").select("a", "b", "first", "second").mapInArrow(check, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -154,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     same = Window.partitionBy("entry")
     groups = entries.select("doc_id", "entry", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first < last")
     shared = stored(groups.drop("last").join(reps, "doc_id", "left_semi"))
-    compact = full.select("doc_id", "n", "sketch", "wide").join(reps, "doc_id", "left_semi")
+    compact = full.select("doc_id", "n", "sketch").join(reps, "doc_id", "left_semi")
 
     stars = shared.where("first < doc_id").groupBy(F.col("first").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("entries"))
     near = stars.alias("p").join(compact.alias("x"), F.expr("p.a = x.doc_id")).join(compact.alias("y"), F.expr("p.b = y.doc_id")).where(_may_link("x", "y", percent))
@@ -167,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     mixed = named.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = named.join(mixed, "entry", "left_semi").join(compact, "doc_id")
     apart = rest.alias("x").join(rest.alias("y"), F.expr("x.entry = y.entry and x.doc_id < y.doc_id and x.component <> y.component") & _may_link("x", "y", percent))
-    late = apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(best, ["a", "b"], "left_anti")
+    late = stored(apart.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(best, ["a", "b"], "left_anti"))
     more = stored(_verified(late, docs, words, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))

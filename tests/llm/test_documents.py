@@ -68,6 +68,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, size, percent):
     assert found == {k: (len(s), group[k]) for k, s in sets.items()}
 
 
+def test_near_duplicates_of_other_sketch_length_are_linked(spark):
+    """The shorter text of each pair lies just below a size at which sketches double; a third text shares half of it."""
+    draw = random.Random(8)
+    texts = []
+    for size in (256, 1024, 2048, 16_384):
+        base = words(draw, size - 10, 100_000)
+        texts += [base, base + words(draw, 40, 100_000), base[: size // 2] + words(draw, size // 2, 100_000)]
+    table = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    found = {x.doc_id: x.component_id for x in near_duplicate_groups(table).collect()}
+    assert found == {k: k - (k % 3 == 1) for k in range(len(texts))}
+
+
 def test_repeats_match_all_windows(docs, rows):
     seen, expected = {}, {}
     for doc_id, text, *_ in rows:
