@@ -1,6 +1,6 @@
 """Ranked search by words, exact, over posting lists that are stored in blocks of similar documents.
 
-The index consists of shards of about a million words.  Within a shard, documents are projected to a few random directions and
+The index consists of shards of about a million words, or fewer if texts are very short.  Within a shard, documents are projected to a few random directions and
 grouped around sample documents, and every word's posting list is stored in blocks, one for each group that holds the word.  A block
 keeps the highest impact of its word, so the blocks of a group together form the coordinatewise maximum of its documents.  From these summaries follows
 the highest score that a query could reach in a group.  Blocks are read, best groups first, until no summary exceeds the scores already found.
@@ -21,7 +21,9 @@ from quarry.llm.words import texts
 from quarry.operators.components import stored
 from quarry.sources.tables import read_table
 
-SHARD_TERMS = 1 << 20
+SHARD_TERMS, SHARD_DOCS = 1 << 20, 1 << 13
+#: A shard is a row of 10 to 20 MB, so only a few share a file.
+FILE_SHARDS = 4
 GROUP_DOCS, DIRECTIONS = 8, 16
 QUERY_ITEMS = 1 << 10
 INDEX_SCHEMA = "doc_ids array<long>, terms array<string>, uses array<long>, group_starts binary, docs binary, impacts binary, peaks binary"
@@ -101,8 +103,8 @@ def _block_starts(uses: np.ndarray, docs: np.ndarray, group_starts: np.ndarray)
     return starts, group[starts]
 
 
-def build_index(docs: DataFrame, size: tuple[int, int]) -> DataFrame:
-    """Index shards over the whole texts of ``docs(doc_id, text)``; texts without terms are left out."""
+def build_index(docs: DataFrame, size: tuple[int, int], shard_terms: int = SHARD_TERMS) -> DataFrame:
+    """Stored index shards over the whole texts of ``docs(doc_id, text)``; texts without terms are left out."""
     kinds = {"array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in INDEX_SCHEMA.split(", "))])
 
@@ -114,13 +116,13 @@ def build_index(docs: DataFrame, size: tuple[int, int]) -> DataFrame:
                     ids.append(doc_id)
                     found.append(words)
                     n += len(words)
-                if n >= SHARD_TERMS:
+                if n >= shard_terms or len(ids) >= SHARD_DOCS:
                     yield pa.RecordBatch.from_pylist([build_shard(ids, found, size)], schema)
                     ids, found, n = [], [], 0
         if ids:
             yield pa.RecordBatch.from_pylist([build_shard(ids, found, size)], schema)
 
-    return docs.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA)
+    return stored(docs.select("doc_id", "text").mapInArrow(index, INDEX_SCHEMA), FILE_SHARDS)
 
 
 class Shard:
@@ -198,11 +200,12 @@ def ranked_documents(items: DataFrame, docs: DataFrame, k: int = 10) -> DataFram
     """
     docs = docs.select("doc_id", "text")
     size = corpus_size(docs)
-    index = stored(build_index(docs, size))
+    index = build_index(docs, size)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                row = batch.slice(at, 1).to_pylist()[0]
                 shard = Shard(row)
                 rows = [(item["item_id"], *hit) for item in row["items"] for hit in shard.best([(x["term"], x["weight"]) for x in item["terms"]], k)]
                 columns = zip(*rows, strict=True) if rows else [()] * 3

@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from quarry.llm.lexical_search import Shard, build_shard, ranked_documents, terms
+from pyspark.sql import functions as F
+
+from quarry.llm.lexical_search import FILE_SHARDS, Shard, build_index, build_shard, ranked_documents, terms
 
 DOCS = "doc_id long, text string, score int, item_id int"
 
@@ -53,3 +55,11 @@ def test_blocks_are_skipped():
     query = [("the", 1), *((f"a{k}", 1000) for k in range(12))]
     assert len(shard.best(query, 5)) == 5
     assert 0 < shard.read < 0.9 * sum(sum(t in x for x in docs) for t, _ in query)
+
+
+def test_few_shards_share_a_file(spark):
+    docs = spark.createDataFrame([(k, f"a b{k}", 0, 0) for k in range(60)], DOCS).coalesce(1)
+    index = build_index(docs, (60, 120), shard_terms=10)
+    sizes = [x["count"] for x in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 12
+    assert max(sizes) <= FILE_SHARDS
