@@ -32,15 +32,23 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-np.clip(self.start + sum((t.values(x) for t in self.trees), np.zeros(len(x))), -50, 50)))
 
 
-def boost(x: np.ndarray, y: np.ndarray, rounds: int = 30, depth: int = 3, rate: float = 0.3, least: float = 1.0) -> BoostedTrees:
-    """Fit to rows ``x`` with labels 0 and 1, minimising the logistic loss by Newton steps."""
-    share = (y.sum() + 1) / (len(y) + 2)
+def quantiles(values: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The values below which the given shares of all rows lie, where every value stands for ``counts`` rows."""
+    order = np.argsort(values, kind="stable")
+    ends = np.cumsum(counts[order])
+    return values[order][np.searchsorted(ends, np.floor(shares * (ends[-1] - 1)), side="right")]
+
+
+def boost(x: np.ndarray, y: np.ndarray, counts: np.ndarray | None = None, rounds: int = 30, depth: int = 3, rate: float = 0.3, least: float = 1.0) -> BoostedTrees:
+    """Fit to rows ``x`` with labels 0 and 1, each standing for ``counts`` equal rows, minimising the logistic loss by Newton steps."""
+    counts = np.ones(len(y)) if counts is None else counts
+    share = (counts @ y + 1) / (counts.sum() + 2)
     model = BoostedTrees(float(np.log(share / (1 - share))), [])
     total = np.full(len(y), model.start)
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 17)[:-1], method="lower")) for column in x.T] if len(x) else []
+    cuts = [np.unique(quantiles(column, counts, np.linspace(0, 1, 17)[:-1])) for column in x.T] if len(x) else []
     for _ in range(rounds if len(x) else 0):
         p = 1 / (1 + np.exp(-total))
-        slope, bend = y - p, p * (1 - p)
+        slope, bend = counts * (y - p), counts * p * (1 - p)
         inner = (1 << depth) - 1
         tree = Tree(np.zeros(inner, np.int64), np.full(inner, np.inf), np.zeros(inner + 1))
         at = np.zeros(len(y), np.int64)

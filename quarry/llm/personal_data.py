@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.boosting import BoostedTrees, boost
+from quarry.llm.boosting import BoostedTrees, boost, quantiles
 from quarry.operators.components import stored
 from quarry.sources.tables import read_table
 
@@ -109,7 +110,7 @@ def features(text: str, kind: int, start: int, end: int) -> list[int]:
         min(digits, 10),
         min(span.count("."), 4),
         min(span.count(" ") + span.count("-"), 2),
-        span.count("("),
+        min(span.count("("), 4),
         max(map(len, groups)),
         digits,
     ]
@@ -155,26 +156,34 @@ class SpanModel:
         return sorted(taken, key=lambda x: (x["start"], x["kind"]))
 
 
-def fit_spans(found: DataFrame, most: int = 20_000, each: int = 20, recall: float = 0.9) -> SpanModel:
-    """Train on at most ``most`` documents with candidates and ``each`` candidates of a document, both chosen by hash.
+def fit_spans(found: DataFrame, recall: float = 0.9) -> SpanModel:
+    """Train on all candidates of all documents.
 
+    Features are small whole numbers, so candidates with the same ones are counted together and only the different ones reach the trees.
     A kind's threshold lies halfway between what ``recall`` of its strict spans reach and what as many of the others stay below, and is at least
     0.5; a kind without strict spans accepts none.
     """
-    dealt = F.array_sort(F.transform("found", lambda x: F.struct(F.xxhash64("doc_id", x["start"], x["kind"]).alias("place"), x.alias("x"))))
-    rows = found.where(F.size("found") > 0).select("doc_id", F.slice(dealt, 1, each)["x"].alias("found"))
-    sample = [x for row in rows.orderBy(F.xxhash64("doc_id", "found")).limit(most).toLocalIterator() for x in row.found]
-    x = np.array([s.features for s in sample], np.int64) if sample else np.zeros((0, 11), np.int64)
-    y = np.array([s.base for s in sample], float)
-    use = (y == 1) | ~doubtful(x)
-    x, y = x[use, :-1], y[use]
-    trees = boost(x, y)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = pc.list_flatten(batch.column("found"))
+            if len(spans):
+                x = pc.list_flatten(spans.field("features")).to_numpy().reshape(len(spans), -1)
+                y = spans.field("base").to_numpy(zero_copy_only=False)
+                use = y | ~doubtful(x)
+                rows, sizes = np.unique(np.column_stack([x[:, :-1], y])[use], axis=0, return_counts=True)
+                yield pa.record_batch([pa.array(rows.tolist(), pa.list_(pa.int32())), pa.array(sizes, pa.int64())], ["row", "n"])
+
+    rows = found.select("found").mapInArrow(count, "row array<int>, n long").groupBy("row").agg(F.sum("n").alias("n")).orderBy("row").collect()
+    table = np.array([x.row for x in rows], np.int64).reshape(len(rows), -1) if rows else np.zeros((0, 11), np.int64)
+    x, y, counts = table[:, :-1], table[:, -1].astype(float), np.array([x.n for x in rows], float)
+    trees = boost(x, y, counts)
     scores = trees.scores(x)
     thresholds = []
     for k in range(len(KINDS)):
-        strict, other = (scores[(x[:, 0] == k) & (y == label)] for label in (1, 0))
-        middle = (np.quantile(strict, 1 - recall) + (np.quantile(other, recall) if len(other) else 0)) / 2 if len(strict) else 2.0
-        thresholds.append(max(0.5, float(middle)))
+        strict, other = ((x[:, 0] == k) & (y == label) for label in (1, 0))
+        reach = lambda own, share: float(quantiles(scores[own], counts[own], np.array([share]))[0]) if own.any() else 0.0
+        thresholds.append(max(0.5, (reach(strict, 1 - recall) + reach(other, recall)) / 2) if strict.any() else 2.0)
     return SpanModel(trees, thresholds)
 
 

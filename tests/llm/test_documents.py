@@ -13,12 +13,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quarry.llm.boosting import boost
 from quarry.llm.decontamination import benchmark_leaks
 from quarry.llm.language_scoring import selection_scores
 from quarry.llm.mixing import block_slots, mix_sources
 from quarry.llm.near_duplicates import near_duplicate_groups
-from quarry.llm.boosting import boost
-from quarry.llm.personal_data import SpanModel, personal_spans, redact, strict_spans
+from quarry.llm.personal_data import CANDIDATES, SpanModel, candidates, fit_spans, personal_spans, redact, strict_spans
 from quarry.llm.repeated_passages import common_anchors, remove_repeats, repeated_factors
 from quarry.llm.token_shards import VOCABULARY, WordEncoder, token_table
 from quarry.llm.toxicity import _slots, document_toxicity, train
@@ -256,6 +256,20 @@ def test_loose_personal_data_is_told_from_other_numbers(spark):
     assert [[odd[k][x.start : x.end] for x in found[k]] for k in range(4)] == [[odd[0][5:-6]], ["jörg@müller.example"], [], []]
 
 
+def test_all_candidates_teach_the_trees(spark):
+    """One document with many addresses made up for the test, and more numbers that are none."""
+    text = ", ".join([f"10.0.0.{k}" for k in range(100)] + [f"1.2.3.{k}" for k in range(300, 600)])
+    found = spark.createDataFrame([(1, candidates(text))], f"doc_id long, found {CANDIDATES}")
+    assert fit_spans(found).trees.start == pytest.approx(math.log(101 / 301))
+
+
+def test_repeated_rows_count_as_often_as_they_occur():
+    draw = np.random.default_rng(5)
+    x, counts = draw.integers(0, 9, (50, 3)), draw.integers(1, 6, 50)
+    y = (x[:, 0] > x[:, 1]).astype(float)
+    assert boost(x, y, counts).scores(x) == pytest.approx(boost(np.repeat(x, counts, axis=0), np.repeat(y, counts)).scores(x))
+
+
 def test_personal_data_takes_linear_time():
     model = SpanModel(boost(np.zeros((0, 10), int), np.zeros(0)), [0.0] * 4)
     found = [{"kind": 2, "start": 20 * k, "end": 20 * k + 15, "base": False, "features": [0] * 11} for k in range(60_000)]
