@@ -21,7 +21,7 @@ from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.personal_data import CANDIDATES, SpanModel, candidates, fit_spans, personal_spans, redact, strict_spans
 from quarry.llm.repeated_passages import common_anchors, remove_repeats, repeated_factors
 from quarry.llm.token_shards import VOCABULARY, WordEncoder, token_table
-from quarry.llm.toxicity import _slots, document_toxicity, train
+from quarry.llm.toxicity import _slots, document_toxicity, fit_toxicity, train
 from quarry.llm.url_templates import filter_urls
 from quarry.llm.vector_search import top_neighbours
 from quarry.llm.wavelet import WaveletMatrix
@@ -349,6 +349,16 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert sum(x[2] == (k % 3 == 0) for k, x in found[0].items() if x[0]) > 0.9 * sum(x[0] for x in found[0].values())
 
 
+def test_all_labelled_texts_teach_toxicity(spark):
+    """Every text has a language of its own, and all texts that are kept from the training set a threshold."""
+    docs = [(k, f"text {k}" + " awfulword" * (k % 50 == 0), f"l{k}") for k in range(5000)]
+    labels = spark.createDataFrame([(k, int(k % 50 == 0)) for k in range(5000)], "doc_id long, toxic int")
+    model = fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string, lang string"), labels)
+    assert set(model.thresholds) == {lang for _, text, lang in docs if zlib.crc32(text.encode()) % 5 == 0}
+    plain, awful = model.scores([_slots(b"text 7"), _slots(b"text 7 awfulword")])
+    assert plain < 0.3 < awful
+
+
 def test_scores_prefer_target_texts(spark):
     draw = random.Random(6)
     rows = [(k, " ".join(words(draw, 100, 50 if k % 2 else 500)), bool(k % 2)) for k in range(60)] + [(98, None, None), (99, " ", None)]
