@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import pickle
 import random
 import time
 import zlib
@@ -349,6 +350,11 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     assert sum(x[2] == (k % 3 == 0) for k, x in found[0].items() if x[0]) > 0.9 * sum(x[0] for x in found[0].values())
 
 
+def test_a_toxicity_model_travels_as_its_embeddings():
+    model = train([(b"good day", 0, "en"), (b"vile day", 1, "en")], 0.5)
+    assert len(pickle.dumps(model)) < 1.1 * model.embedding.nbytes
+
+
 def test_all_labelled_texts_teach_toxicity(spark):
     """Every text has a language of its own, and all texts that are kept from the training set a threshold."""
     docs = [(k, f"text {k}" + " awfulword" * (k % 50 == 0), f"l{k}") for k in range(5000)]
