@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.labels import with_label
 from quarry.llm.quotient_filter import packed, unpacked
 from quarry.llm.words import mix, texts, word_hashes
 from quarry.operators.components import stored
@@ -167,5 +168,5 @@ def selection_scores(docs: DataFrame, backoff: float = 0.3) -> DataFrame:
 def document_selection_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer every document is to those labelled as good quality than to all others."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    return selection_scores(docs.join(good, "doc_id", "left"))
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("label", F.lit(1))
+    return selection_scores(with_label(docs, good).withColumn("target", F.col("label") == 1))
