@@ -171,7 +171,11 @@ class Shard:
 
 
 def _queries(items: DataFrame, index: DataFrame, n_texts: int) -> DataFrame:
-    """Blocks of items, each with its terms and their weights times repeats."""
+    """Stored blocks of items, each with its terms and their weights times repeats.
+
+    Every shard meets every block.  A stored table has as many partitions as its size asks for, while a grouped one
+    has one for each shuffle partition, and each of these, also an empty one, would meet each partition of the index in a task of its own.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +188,7 @@ def _queries(items: DataFrame, index: DataFrame, n_texts: int) -> DataFrame:
     weight = F.floor(1000 * F.log((2 * F.lit(n_texts) + 2) / (2 * F.col("uses") + 1)))
     known = stored(wanted.join(uses, "term").groupBy("item_id").agg(F.collect_list(F.struct("term", (weight * F.col("repeats")).alias("weight"))).alias("terms")))
     block = F.pmod(F.xxhash64("item_id"), F.lit(max(1, -(-known.count() // QUERY_ITEMS))))
-    return known.groupBy(block.alias("block")).agg(F.collect_list(F.struct("item_id", "terms")).alias("items")).select("items")
+    return stored(known.groupBy(block.alias("block")).agg(F.collect_list(F.struct("item_id", "terms")).alias("items")).select("items"))
 
 
 def ranked_documents(items: DataFrame, docs: DataFrame, k: int = 10) -> DataFrame:

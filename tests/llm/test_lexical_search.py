@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from quarry.llm.lexical_search import FILE_SHARDS, Shard, build_index, build_shard, ranked_documents, terms
+from quarry.llm.lexical_search import FILE_SHARDS, Shard, _queries, build_index, build_shard, ranked_documents, terms
 
 DOCS = "doc_id long, text string, score int, item_id int"
 
@@ -63,3 +63,20 @@ def test_few_shards_share_a_file(spark):
     sizes = [x["count"] for x in index.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 12
     assert max(sizes) <= FILE_SHARDS
+
+
+def test_shards_meet_only_blocks_of_items(spark):
+    """Empty shuffle partitions would each meet every part of the index in a task of its own."""
+    docs = spark.createDataFrame([(k, f"a b{k}", 0, 0) for k in range(60)], DOCS)
+    index = build_index(docs, (60, 120))
+    own = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {x: spark.conf.get(x) for x in own}
+    try:
+        for x, value in own.items():
+            spark.conf.set(x, value)
+        queries = _queries(docs.selectExpr("doc_id as item_id", "text"), index, 60)
+        assert sum(len(x["items"]) for x in queries.collect()) == 60
+        assert queries.rdd.getNumPartitions() <= 2
+    finally:
+        for x, value in before.items():
+            spark.conf.set(x, value)
