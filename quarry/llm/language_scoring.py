@@ -27,6 +27,8 @@ from quarry.operators.components import stored
 from quarry.sources.tables import read_table
 
 BLOCK_WORDS = 1 << 21
+#: First bits of keys that are looked at together, and pairs whose keys are made at a time.
+SLICE_BITS, PIECE = 3, 1 << 18
 #: Fewest ranges of hashes, and the words of the corpus from which on there are more.
 LEAST_RANGES, RANGE_WORDS = 512, 1 << 23
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -74,40 +76,51 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """The words and pairs of a block; ``order`` sorts their keys, which are even for words and odd for pairs."""
+    """The words and pairs of a block and their keys, which are even for words and odd for pairs.
 
-    def __init__(self, sizes: list[int], words: bytes, places: bytes):
+    A block has millions of pairs.  So that they don't all have to be sorted and counted at once, the keys come in slices of equal first bits.
+    """
+
+    def __init__(self, sizes: list[int], target: list[bool], words: bytes, places: bytes):
         self.words = np.frombuffer(words, np.uint64)
-        self.places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0].astype(np.int64)
-        self.doc = np.repeat(np.arange(len(sizes)), sizes)
-        self.second = np.flatnonzero(self.doc[1:] == self.doc[:-1]) + 1
-        pairs, self.pair = np.unique(self.places[self.second - 1] * len(self.words) + self.places[self.second], return_inverse=True)
-        self.before, self.after = np.divmod(pairs, max(1, len(self.words)))
-        keys = np.concatenate([self.words & ~np.uint64(1), mix(self.words[self.before] * _ODD + self.words[self.after]) | np.uint64(1)])
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-
-    def uses(self, target: list[bool]) -> np.ndarray:
-        """How often each key occurs in the block's target texts and in its other texts."""
-        chosen, out = np.array(target, bool)[self.doc], []
-        for flag in (True, False):
-            use = chosen == flag
-            both = np.bincount(self.places[use], minlength=len(self.words)), np.bincount(self.pair[use[self.second]], minlength=len(self.before))
-            out.append(np.concatenate(both)[self.order])
-        return np.array(out, np.int64)
+        self.places = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.int32)[:, 0]
+        self.doc = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self.target = np.array(target, bool)[self.doc]
+        self.second = np.flatnonzero(self.doc[1:] == self.doc[:-1]).astype(np.int32) + np.int32(1)
+        self.pairs = np.empty(len(self.second), np.uint64)
+        for at in range(0, len(self.second), PIECE):
+            second = self.second[at : at + PIECE]
+            self.pairs[at : at + PIECE] = mix(self.words[self.places[second - 1]] * _ODD + self.words[self.places[second]]) | np.uint64(1)
+
+    def slices(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Sorted keys, how often each occurs in the block's target and other texts, and for the slice's words and pairs which they are and their keys."""
+        singles = [np.bincount(self.places[self.target == flag], minlength=len(self.words)) for flag in (True, False)]
+        keys_of_words = self.words & ~np.uint64(1)
+        for k in range(1 << SLICE_BITS):
+            word, pair = (np.flatnonzero(x >> np.uint64(64 - SLICE_BITS) == k) for x in (keys_of_words, self.pairs))
+            keys, at = np.unique(np.concatenate([keys_of_words[word], self.pairs[pair]]), return_inverse=True)
+            of_word, of_pair = at[: len(word)], at[len(word) :]
+            in_target = self.target[self.second[pair]]
+            uses = np.array([np.bincount(of_pair[in_target == flag], minlength=len(keys)) for flag in (True, False)])
+            for use, single in zip(uses, singles, strict=True):
+                np.add.at(use, of_word, single[word])
+            yield keys, uses, word, of_word, pair, of_pair
+
+
+def _rows(table: pa.RecordBatch | pa.Table) -> Iterator[dict]:
+    """One row at a time, as those of blocks are large."""
+    return (table.slice(k, 1).to_pylist()[0] for k in range(table.num_rows))
 
 
 def _counts(blocks: DataFrame, bits: int) -> DataFrame:
     """How often each block has its words and pairs in target and in background texts, cut into ``2**bits`` ranges of keys."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = _Block(row["sizes"], row["words"], row["places"])
-                uses = own.uses(row["target"])
-                parts = (own.keys >> np.uint64(64 - bits)).astype(np.int64)
+        for row in (row for batch in batches for row in _rows(batch)):
+            for keys, uses, *_ in _Block(row["sizes"], row["target"], row["words"], row["places"]).slices():
+                parts = (keys >> np.uint64(64 - bits)).astype(np.int64)
                 cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
-                yield _batch(COUNTS, [(row["block"], int(parts[a]), own.keys[a:b].tobytes(), packed(uses[0, a:b]), packed(uses[1, a:b])) for a, b in zip(cuts, cuts[1:], strict=False) if a < b])
+                yield _batch(COUNTS, [(row["block"], int(parts[a]), keys[a:b].tobytes(), packed(uses[0, a:b]), packed(uses[1, a:b])) for a, b in zip(cuts, cuts[1:], strict=False) if a < b])
 
     return blocks.select("block", "target", "sizes", "words", "places").mapInArrow(count, COUNTS)
 
@@ -138,26 +151,34 @@ def selection_scores(docs: DataFrame, backoff: float = 0.3) -> DataFrame:
     sums = stored(_counts(blocks, bits).groupBy("part").applyInArrow(_added, SUMS))
     n_words = sums.agg(F.sum("n_words")).first()[0] or 0
 
-    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
-        out = []
-        for row in block.to_pylist():
-            own = _Block(row["sizes"], row["words"], row["places"])
-            found = []
-            for part in sums.sort_by("part").select(["keys", "sums"]).to_pylist():
-                target, at = unpacked(part["sums"], part["keys"], 0)
-                found.append([target, unpacked(part["sums"], part["keys"], at)[0]])
-            whole = np.concatenate(found, axis=1).astype(np.int64)
-            uses = np.empty((len(own.keys), 2))
-            uses[own.order] = np.where(whole.any(0), whole, own.uses(row["target"])).T
-            single, pair = uses[: len(own.words)], uses[len(own.words) :]
-            rates = (single + 0.5) / (totals + 0.5 * n_words)
-            before = single[own.before]
-            joint = np.where(before > 0, (1 - backoff) * pair / np.maximum(before, 1) + backoff * rates[own.after], rates[own.after])
+    def losses_of(row: dict, sums: list[dict]) -> pa.RecordBatch:
+        own = _Block(row["sizes"], row["target"], row["words"], row["places"])
+        single, pair = np.empty((2, len(own.words))), np.empty((2, len(own.pairs)))
+        parts = iter(sums)
+        for keys, uses, word, of_word, second, of_pair in own.slices():
+            at = 0
+            while at < len(keys):
+                part = next(parts)
+                target, end = unpacked(part["sums"], part["keys"], 0)
+                whole = np.array([target, unpacked(part["sums"], part["keys"], end)[0]]).astype(np.int64)
+                np.copyto(uses[:, at : at + part["keys"]], whole, where=whole.any(0))
+                at += part["keys"]
+            single[:, word], pair[:, second] = uses[:, of_word], uses[:, of_pair]
+        found = []
+        for k in (0, 1):
+            rates = (single[k] + 0.5) / (totals[k] + 0.5 * n_words)
             loss = -np.log(rates)[own.places]
-            loss[own.second] = -np.log(joint)[own.pair]
-            found = [np.bincount(own.doc, loss[:, k], len(row["sizes"])).tolist() for k in (0, 1)]
-            out.append(_batch(LOSSES, list(zip(row["doc_id"], row["sizes"], *found, strict=True))))
-        return pa.Table.from_batches(out)
+            for at in range(0, len(own.second), PIECE):
+                second = own.second[at : at + PIECE]
+                before, after = single[k, own.places[second - 1]], rates[own.places[second]]
+                joint = np.where(before > 0, (1 - backoff) * pair[k, at : at + PIECE] / np.maximum(before, 1) + backoff * after, after)
+                loss[second] = -np.log(joint)
+            found.append(np.bincount(own.doc, loss, len(row["sizes"])).tolist())
+        return _batch(LOSSES, list(zip(row["doc_id"], row["sizes"], *found, strict=True)))
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        found = sums.sort_by("part").select(["keys", "sums"]).to_pylist()
+        return pa.Table.from_batches([losses_of(row, found) for row in _rows(block)])
 
     own = blocks.select("block", "doc_id", "target", "sizes", "words", "places").groupBy("block")
     losses = own.cogroup(sums.select("block", "part", "keys", "sums").groupBy("block")).applyInArrow(score, LOSSES)
