@@ -24,15 +24,19 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def share_of_total(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "percentage") -> DataFrame:
+def share_of_total(
+    df: DataFrame, col: str, by: Sequence[str] = (), out: str = "percentage", parts: DataFrame | None = None, part: str = "n"
+) -> DataFrame:
     """Add ``out`` = ``col`` divided by its total, over the whole table or within each ``by`` group.
 
     The whole-table total is a scalar subquery (computed once, inlined as a
     value); per-group totals are summed map-side and joined, so a large group is not gathered in one task.
+    If ``df`` was itself summed up from column ``part`` of ``parts``, group totals are taken from there, which saves summing it up twice.
     """
     if by:
         keys = [f"_of_{k}" for k in by]
-        totals = df.groupBy(*[F.col(k).alias(n) for k, n in zip(by, keys)]).agg(F.sum(col).alias("_total"))
+        source, summed = (df, col) if parts is None else (parts, part)
+        totals = source.groupBy(*[F.col(k).alias(n) for k, n in zip(by, keys)]).agg(F.sum(summed).alias("_total"))
         same = reduce(and_, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(by, keys)])
         shares = df.join(totals, same).withColumn(out, F.try_divide(F.col(col).cast("double"), F.col("_total").cast("double")))
         return shares.drop("_total", *keys)
@@ -62,7 +66,7 @@ def _fold_report(counts: DataFrame, item: str, key: str, case: str, by: Sequence
         F.sum("n").alias("occurrences"),
         F.array_join(F.sort_array(F.collect_list(item)), ",").alias("representations"),
     )
-    report = share_of_total(report, "occurrences", by)
+    report = share_of_total(report, "occurrences", by, parts=counts)
     return report.select(*by, key, "percentage", "occurrences", "representations")
 
 

@@ -119,3 +119,13 @@ def test_word_report_from_text_files(spark, scratch):
             f.write(content)
     got = {r.word: (r.occurrences, r.representations) for r in text_jobs.word_stats_from_text(spark, scratch).collect()}
     assert got == {"one": (3, "ONE,One,one"), "two": (1, "two"), "two's": (1, "two's"), "one-two": (1, "one-two"), "zw": (1, "zw"), "lf": (1, "lf")}
+
+
+def test_shares_of_a_group_do_not_fold_its_words_twice(spark, capsys):
+    lines = spark.createDataFrame([("a", "One one two"), ("a", None), (None, "two Two TWO one")], "doc_name string, value string")
+    report = text.word_stats(lines, "value", by=["doc_name"])
+    report.explain()
+    shuffles = [x for x in capsys.readouterr().out.splitlines() if "Exchange" in x]
+    assert sum("_groupingexpression" in x for x in shuffles) == 1
+    found = sorted((str(x.doc_name), x.word, x.occurrences, round(x.percentage, 6), x.representations) for x in report.collect())
+    assert found == [("None", "one", 1, 0.25, "one"), ("None", "two", 3, 0.75, "TWO,Two,two"), ("a", "one", 2, 0.666667, "One,one"), ("a", "two", 1, 0.333333, "two")]
