@@ -168,7 +168,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0
     The index of ``block_items`` items goes to every task; a larger benchmark takes one pass over ``docs`` for each block.
     """
     docs = docs.select("doc_id", "text")
-    found = docs.sparkSession.createDataFrame([], LEAK_SCHEMA)
+    # From an Arrow table, since a list would start further Python workers on the executors.
+    found = docs.sparkSession.createDataFrame(pa.table([pa.array([], pa.int64())] * 5, ["doc_id", "item_id", "start", "n_words", "edits"]))
     block: list[tuple[int, bytes]] = []
 
     def scan(index: BenchmarkIndex) -> DataFrame:

@@ -37,8 +37,8 @@ class WordEncoder(dict):
 
     The vocabulary drops white space and never joins words, so a text's ids are those of its words in a row.
     Words of Latin letters are cut by the vocabulary's own pattern and only their new pieces are tokenized; all
-    others go through the whole tokenizer.  Executors keep the memories for later tasks; one that takes more than about ``most`` bytes is
-    emptied and filled anew.
+    others go through the whole tokenizer.  Executors keep the memories for later tasks, until they read shards; one that takes more than about
+    ``most`` bytes is emptied and filled anew.
     """
 
     def __init__(self, vocabulary: str, most: int = 1 << 26):
@@ -147,6 +147,7 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the shards in ``path``: where its ids start in the whole corpus, how many there are and their CRC-32."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # all texts are encoded by now, and its memories would stay as long as the worker
         for batch in batches:
             for row in batch.to_pylist():
                 ids = WaveletMatrix.from_bytes(row["matrix"]).tokens().astype("<u4").tobytes()

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -437,3 +438,19 @@ def test_pipeline_drops_toxic_and_repeated_rows(spark, tmp_path):
     assert {x.doc_id for x in out} == {k for k in range(300) if k % 3 and k != 61}
     shards = spark.read.parquet(out[0].shards)
     assert shards.selectExpr("sum(tokens)").first()[0] == sum(x.n_tokens for x in out)
+
+
+def test_pipeline_uses_one_set_of_python_workers(spark, tmp_path, monkeypatch):
+    """Functions on an RDD get Python workers of their own, which stay in an executor's memory beside those of all other functions."""
+    draw = random.Random(14)
+    docs = spark.createDataFrame([(k, " ".join([*words(draw, 60), *["awfulword"] * (k % 3 == 0)]), "en", "s") for k in range(300)], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs.where("doc_id = 1").selectExpr("doc_id item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def refuse(*_):
+        raise AssertionError("a function on an RDD")
+
+    monkeypatch.setattr(type(docs), "rdd", property(refuse))
+    monkeypatch.setattr(SparkContext, "parallelize", refuse)
+    assert {x.doc_id for x in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {k for k in range(300) if k % 3 and k != 1}
