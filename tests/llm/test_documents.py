@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quarry.llm import toxicity
 from quarry.llm.boosting import boost
 from quarry.llm.decontamination import benchmark_leaks
 from quarry.llm.language_scoring import selection_scores
@@ -23,10 +24,11 @@ from quarry.llm.near_duplicates import near_duplicate_groups
 from quarry.llm.personal_data import CANDIDATES, SpanModel, candidates, fit_spans, personal_spans, redact, strict_spans
 from quarry.llm.repeated_passages import common_anchors, remove_repeats, repeated_factors
 from quarry.llm.token_shards import VOCABULARY, WordEncoder, token_table
-from quarry.llm.toxicity import _slots, document_toxicity, fit_toxicity, train
+from quarry.llm.toxicity import ROWS, _followers, _slots, document_toxicity, fit_toxicity, train
 from quarry.llm.url_templates import filter_urls
 from quarry.llm.vector_search import top_neighbours
 from quarry.llm.wavelet import WaveletMatrix
+from quarry.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string, entries int"
 VOCABULARY_FILE = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -336,6 +338,35 @@ def test_long_words_with_the_same_start_differ():
     assert _slots("меж".encode())[0][1] != a[1]
 
 
+@pytest.mark.parametrize("text", ["a plain text, with  gaps\n", "über É 漢字漢字漢字 plain ab", "", " "])
+def test_words_and_their_starts_are_hashed_together(text):
+    found = word_hashes(text.encode(), most=3)
+    assert found.tolist() == [[int(word_hashes(x.encode())[0]) for x in (word, word[:3])] for word in text.split()]
+    assert found.shape[1] == 2
+
+
+def test_followers_are_counted_once():
+    """Copies of a text and texts without words are among the samples."""
+    samples = [(b"one two one two", 0), (b"two one", 0), (b"two one", 0), (b"", 0), (b"one three", 1)]
+    expected = np.zeros((2, ROWS + 1), int)
+    for label in (0, 1):
+        own = {text for text, y in samples if y == label}
+        expected[label, 0] = len(own)
+        pairs = {(row, after[0]) for x in own for here, after in itertools.pairwise(_slots(x).tolist()) for row in here}
+        for row, _ in pairs:
+            expected[label, 1 + row] += 1
+    assert (_followers(None, samples) == expected).all()
+
+
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_scores_are_the_same_in_pieces_of_any_size(monkeypatch, size):
+    model = train([(b"good day to all", 0, "en"), (b"vile day to all", 1, "en")], 0.5)
+    found = [_slots(x) for x in (b"vile day", b"", b"a good day, a vile day and a day to all", b"", b"vile")]
+    whole = model.scores(found)
+    monkeypatch.setattr(toxicity, "CACHED_WORDS", size)
+    assert (model.scores(found) == whole).all()
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     draw = random.Random(12)
     docs = [(k, " ".join([*words(draw, 30), *["awfulword"] * (k % 3 == 0)]), "en", None, None) for k in range(240)]
