@@ -20,24 +20,46 @@ from pyspark.sql import functions as F
 from quarry.functions.text import TOKEN_PATTERN, characters, fold_case, space_pieces, tokens
 
 
+#: A group's words are dealt to so many slices (a power of two), so that a large group is spread over tasks.
+SLICES = 16
+
+
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _in_slices(df: DataFrame, by: Sequence[str], item: Column) -> DataFrame:
+    """``df`` partitioned by ``_group``, which holds the ``by`` columns and is never null, and ``_slice``, a number below ``SLICES`` from the hash of ``item``."""
+    return df.select("*", F.struct(*by).alias("_group"), F.hash(item).bitwiseAND(SLICES - 1).alias("_slice")).repartition("_group", "_slice")
+
+
 def share_of_total(
-    df: DataFrame, col: str, by: Sequence[str] = (), out: str = "percentage", parts: DataFrame | None = None, part: str = "n"
+    df: DataFrame,
+    col: str,
+    by: Sequence[str] = (),
+    out: str = "percentage",
+    parts: DataFrame | None = None,
+    part: str = "n",
+    sliced: bool = False,
 ) -> DataFrame:
     """Add ``out`` = ``col`` divided by its total, over the whole table or within each ``by`` group.
 
     The whole-table total is a scalar subquery (computed once, inlined as a
     value); per-group totals are summed map-side and joined, so a large group is not gathered in one task.
     If ``df`` was itself summed up from column ``part`` of ``parts``, group totals are taken from there, which saves summing it up twice.
+    If ``df`` was made from ``_in_slices`` (``sliced``), every slice gets a copy of its group's total, and the rows of ``df`` stay where they are.
     """
     if by:
         keys = [f"_of_{k}" for k in by]
         source, summed = (df, col) if parts is None else (parts, part)
         totals = source.groupBy(*[F.col(k).alias(n) for k, n in zip(by, keys)]).agg(F.sum(summed).alias("_total"))
-        same = reduce(and_, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(by, keys)])
+        if sliced:
+            every = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("_of_slice")
+            totals = totals.select("_total", F.struct(*keys).alias("_of_group"), every)
+            keys = ["_of_group", "_of_slice"]
+            same = (F.col("_group") == F.col("_of_group")) & (F.col("_slice") == F.col("_of_slice"))
+        else:
+            same = reduce(and_, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(by, keys)])
         shares = df.join(totals, same).withColumn(out, F.try_divide(F.col(col).cast("double"), F.col("_total").cast("double")))
         return shares.drop("_total", *keys)
     total = df.select(F.sum(col)).scalar()
@@ -60,14 +82,20 @@ def token_counts(df: DataFrame, col: str, by: Sequence[str] = (), pattern: str =
     )
 
 
-def _fold_report(counts: DataFrame, item: str, key: str, case: str, by: Sequence[str]) -> DataFrame:
-    """Fold ``(by, item, n)`` spelling counts into a frequency report keyed by ``key``."""
-    report = counts.groupBy(*by, fold_case(item, case).alias(key)).agg(
+def _fold_report(counts: DataFrame, item: str, key: str, case: str, by: Sequence[str], sliced: bool = False) -> DataFrame:
+    """Fold ``(by, item, n)`` spelling counts into a frequency report keyed by ``key``.
+
+    ``sliced`` is for groups of many items: their counts move once, to where they are folded and also meet the group's total.
+    """
+    folded = fold_case(item, case)
+    placed, groups = (_in_slices(counts, by, folded), ["_group", "_slice"]) if sliced else (counts, by)
+    report = placed.groupBy(*groups, folded.alias(key)).agg(
         F.sum("n").alias("occurrences"),
         F.array_join(F.sort_array(F.collect_list(item)), ",").alias("representations"),
     )
-    report = share_of_total(report, "occurrences", by, parts=counts)
-    return report.select(*by, key, "percentage", "occurrences", "representations")
+    report = share_of_total(report, "occurrences", by, parts=counts, sliced=sliced)
+    names = [F.col("_group")[k].alias(k) for k in by] if sliced else by
+    return report.select(*names, key, "percentage", "occurrences", "representations")
 
 
 def word_stats(
@@ -79,7 +107,7 @@ def word_stats(
 
 def word_stats_from_counts(spellings: DataFrame, case: str = "lower", by: Sequence[str] = ()) -> DataFrame:
     """``word_stats`` from ``(by..., token, n)`` spelling counts."""
-    return _fold_report(spellings, "token", "word", case, by)
+    return _fold_report(spellings, "token", "word", case, by, sliced=bool(by))
 
 
 def char_stats(

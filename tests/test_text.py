@@ -126,6 +126,21 @@ def test_shares_of_a_group_do_not_fold_its_words_twice(spark, capsys):
     report = text.word_stats(lines, "value", by=["doc_name"])
     report.explain()
     shuffles = [x for x in capsys.readouterr().out.splitlines() if "Exchange" in x]
-    assert sum("_groupingexpression" in x for x in shuffles) == 1
+    assert not any("_groupingexpression" in x for x in shuffles)
+    assert sum("_slice" in x for x in shuffles) == 2, "the spelling counts and the totals move to the slices, the report stays there"
     found = sorted((str(x.doc_name), x.word, x.occurrences, round(x.percentage, 6), x.representations) for x in report.collect())
     assert found == [("None", "one", 1, 0.25, "one"), ("None", "two", 3, 0.75, "TWO,Two,two"), ("a", "one", 2, 0.666667, "One,one"), ("a", "two", 1, 0.333333, "two")]
+
+
+def test_word_report_of_groups_with_nulls_and_repeated_rows(spark):
+    rows = [("a", 1, "One one"), ("a", 1, "One one"), ("a", None, "one"), (None, None, "x X y"), (None, 1, ""), ("b", 2, None), ("", 1, "x")]
+    found = text.word_stats(spark.createDataFrame(rows, LINES), "value", by=["doc_name", "line_no"])
+    assert found.columns == ["doc_name", "line_no", "word", "percentage", "occurrences", "representations"]
+    assert {tuple(x) for x in found.collect()} == {
+        ("a", 1, "one", 1.0, 4, "One,one"),
+        ("a", None, "one", 1.0, 1, "one"),
+        (None, None, "x", 2 / 3, 2, "X,x"),
+        (None, None, "y", 1 / 3, 1, "y"),
+        ("", 1, "x", 1.0, 1, "x"),
+    }
+    assert found.count() == 5
