op11_lexical_search: look up and number terms in Arrow, not one by one in Python

Symptom: Ranked search spends most of its CPU time in Python, 274 of 356 CPU seconds per GB on 0.51 GB of documents.
Evidence: Opening a shard turned all of its 145,000 terms into Python objects (340 ms), although queries ask for a few of them. Building a shard numbered a million terms through a Python dictionary, 390 of 730 ms.
Fix: A search takes from a shard only the terms that its queries hold (5 to 9 ms), and terms are numbered by Arrow's dictionary encoding. Shards and results are the same as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 526 -> 410 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3079 -> 2213 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 20.94 -> 20.94 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 289 -> 283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -11,9 +11,11 @@ Queries travel in blocks of items to every shard, and the best documents of all
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,17 +50,11 @@ def corpus_size(docs: DataFrame) -> tuple[int, int]:
     return tuple(x or 0 for x in docs.select("text").mapInArrow(count, "texts long, terms long").agg(F.sum("texts"), F.sum("terms")).first())
 
 
-class _Numbers(dict):
-    def __missing__(self, term: bytes) -> int:
-        self[term] = number = len(self)
-        return number
-
-
 def _groups(doc: np.ndarray, term: np.ndarray, impact: np.ndarray, n_docs: int, n_terms: int) -> np.ndarray:
     """A group for each document: that of the most similar of evenly spaced sample documents, by random projection."""
-    directions = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (n_terms, DIRECTIONS))
+    directions = np.random.default_rng(11).choice(np.array([-1, 1], np.float32), (n_terms, DIRECTIONS)).T.copy()
     rarity = np.log1p(n_docs / np.bincount(term, minlength=n_terms))[term] * impact
-    place = np.stack([np.bincount(doc, directions[term, k] * rarity, n_docs) for k in range(DIRECTIONS)], 1)
+    place = np.stack([np.bincount(doc, direction[term] * rarity, n_docs) for direction in directions], 1)
     place /= np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-9)
     return (place @ place[::GROUP_DOCS].T).argmax(1)
 
@@ -66,15 +62,15 @@ def _groups(doc: np.ndarray, term: np.ndarray, impact: np.ndarray, n_docs: int,
 def build_shard(doc_ids: list[int | None], found: list[list[bytes]], mean_terms: tuple[int, int]) -> dict:
     """The index of some documents with their terms; ``mean_terms`` is the mean number of terms as (texts, terms)."""
     n_texts, n_terms = mean_terms
-    numbers = _Numbers()
     sizes = np.array([len(x) for x in found], np.int64)
-    all_terms = np.fromiter((numbers[x] for words in found for x in words), np.int64, int(sizes.sum()))
-    keys, tf = np.unique(np.repeat(np.arange(len(found)), sizes) * len(numbers) + all_terms, return_counts=True)
-    doc, term = np.divmod(keys, len(numbers))
+    numbered = pa.array([*chain.from_iterable(found)], pa.large_binary()).dictionary_encode()
+    names = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+    keys, tf = np.unique(np.repeat(np.arange(len(found)), sizes) * len(names) + numbered.indices.to_numpy(), return_counts=True)
+    doc, term = np.divmod(keys, len(names))
     length = np.array([25 + 75 * int(n) * n_texts // n_terms for n in sizes], np.int64)
     impact = 1_000_000_000 * tf // (1000 * tf + 8 * length[doc])
 
-    group = _groups(doc, term, impact, len(found), len(numbers))
+    group = _groups(doc, term, impact, len(found), len(names))
     order = np.argsort(group, kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
@@ -82,10 +78,10 @@ def build_shard(doc_ids: list[int | None], found: list[list[bytes]], mean_terms:
     at = np.lexsort((doc, term))
     doc, term, impact = doc[at], term[at], impact[at]
     group_starts = np.searchsorted(group[order], np.arange(int(group.max()) + 2)).astype(np.int32)
-    uses = np.bincount(term, minlength=len(numbers))
+    uses = np.bincount(term, minlength=len(names))
     return {
         "doc_ids": [doc_ids[k] for k in order],
-        "terms": [x.decode("utf-8", "replace") for x in numbers],
+        "terms": [x.decode("utf-8", "replace") for x in names],
         "uses": uses.tolist(),
         "group_starts": group_starts.tobytes(),
         "docs": doc.astype(np.int32).tobytes(),
@@ -128,10 +124,11 @@ def build_index(docs: DataFrame, size: tuple[int, int], shard_terms: int = SHARD
 class Shard:
     """One shard, opened for searching; ``read`` counts the postings that were read."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, terms: dict[str, int] | None = None):
+        """``terms`` gives the places of those terms that searches can ask for, if not of all."""
         self.ids = np.array([0 if x is None else x for x in row["doc_ids"]], np.int64)
         self.named = np.array([x is not None for x in row["doc_ids"]], bool)
-        self.terms = {x: k for k, x in enumerate(row["terms"])}
+        self.terms = {x: k for k, x in enumerate(row["terms"])} if terms is None else terms
         self.group_starts, self.docs, self.impacts, self.peaks = (np.frombuffer(row[x], np.int32) for x in ("group_starts", "docs", "impacts", "peaks"))
         uses = np.array(row["uses"], np.int64)
         starts, self.groups = _block_starts(uses, self.docs, self.group_starts)
@@ -170,6 +167,12 @@ class Shard:
         return list(zip(ids.tolist(), scores.tolist(), strict=True))
 
 
+def _places(terms: pa.Array, wanted: set[str]) -> dict[str, int]:
+    """The places in ``terms`` of those that are ``wanted``; the others, nearly all of a shard, never become Python objects."""
+    there = pc.is_in(terms, pa.array(wanted, terms.type))
+    return dict(zip(terms.filter(there).to_pylist(), np.flatnonzero(there).tolist(), strict=True))
+
+
 def _queries(items: DataFrame, index: DataFrame, n_texts: int) -> DataFrame:
     """Stored blocks of items, each with its terms and their weights times repeats.
 
@@ -209,8 +212,10 @@ def ranked_documents(items: DataFrame, docs: DataFrame, k: int = 10) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                row = batch.slice(at, 1).to_pylist()[0]
-                shard = Shard(row)
+                row = {name: column[at] for name, column in zip(batch.schema.names, batch.columns, strict=True)}
+                found, uses = row.pop("terms").values, row.pop("uses").values.to_numpy()
+                row = {name: x.as_py() for name, x in row.items()} | {"uses": uses}
+                shard = Shard(row, _places(found, {x["term"] for item in row["items"] for x in item["terms"]}))
                 rows = [(item["item_id"], *hit) for item in row["items"] for hit in shard.best([(x["term"], x["weight"]) for x in item["terms"]], k)]
                 columns = zip(*rows, strict=True) if rows else [()] * 3
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["item_id", "doc_id", "score"])

@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quarry.llm.lexical_search import FILE_SHARDS, Shard, _queries, build_index, build_shard, ranked_documents, terms
+from quarry.llm.lexical_search import FILE_SHARDS, Shard, _places, _queries, build_index, build_shard, ranked_documents, terms
 
 DOCS = "doc_id long, text string, score int, item_id int"
 
@@ -57,6 +58,19 @@ def test_blocks_are_skipped():
     assert 0 < shard.read < 0.9 * sum(sum(t in x for x in docs) for t, _ in query)
 
 
+def test_a_shard_opened_for_some_terms_finds_the_same():
+    """Ids are repeated or missing, and one wanted term is in no document."""
+    draw = random.Random(8)
+    found = [[f"é{draw.randrange(40)}".encode() for _ in range(draw.choice([1, 20]))] for _ in range(60)]
+    row = build_shard([None, 7, 7, *range(57)], found, (60, sum(map(len, found))))
+    assert row["terms"] == [x.decode() for x in dict.fromkeys(t for words in found for t in words)]
+    query = [("é1", 3), ("é2", 5), ("é3", 1), ("unseen", 9)]
+    places = _places(pa.array(row["terms"]), {x for x, _ in query})
+    assert places.keys() == {"é1", "é2", "é3"}
+    assert Shard(row, places).best(query, 10) == Shard(row).best(query, 10) != []
+    assert _places(pa.array(row["terms"]), set()) == {}
+
+
 def test_few_shards_share_a_file(spark):
     docs = spark.createDataFrame([(k, f"a b{k}", 0, 0) for k in range(60)], DOCS).coalesce(1)
     index = build_index(docs, (60, 120), shard_terms=10)
